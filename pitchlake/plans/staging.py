@@ -77,15 +77,17 @@ def stage_fixtures(raw: DataFrame) -> DataFrame:
 def player_rows(raw: DataFrame) -> DataFrame:
     """One flat row per statistics entry; an empty or null list drops the player."""
     entries = raw.select(
-        "player", "ingestion_date", F.explode("statistics").alias("s")
-    )
-    flat = entries.select(
         F.col("player.id").alias("player_id"),
         F.col("player.name").alias("App_name"),
         F.col("player.firstname").alias("first_name"),
         F.col("player.lastname").alias("last_name"),
         F.col("player.nationality").alias("nationality"),
         F.col("player.age").alias("age"),
+        F.col("ingestion_date"),
+        F.explode("statistics").alias("s"),
+    )
+    flat = entries.select(
+        "player_id", "App_name", "first_name", "last_name", "nationality", "age",
         F.col("s.team.id").alias("team_id"),
         F.col("s.team.name").alias("team_name"),
         F.col("s.league.name").alias("league_name"),
@@ -123,13 +125,17 @@ def standing_rows(raw: DataFrame) -> DataFrame:
     Two explode steps rather than ``flatten``: one null group would turn the
     whole flattened list null.
     """
-    groups = raw.select("league", "ingestion_date", F.explode("league.standings").alias("g"))
-    entries = groups.select("league", "ingestion_date", F.explode("g").alias("e"))
-    flat = entries.select(
+    league = [
         F.col("league.id").alias("league_id"),
         F.col("league.name").alias("league_name"),
         F.col("league.country").alias("league_country"),
         F.col("league.season").alias("season"),
+    ]
+    scalars = ["league_id", "league_name", "league_country", "season", "ingestion_date"]
+    groups = raw.select(*league, "ingestion_date", F.explode("league.standings").alias("g"))
+    entries = groups.select(*scalars, F.explode("g").alias("e"))
+    flat = entries.select(
+        "league_id", "league_name", "league_country", "season",
         F.col("e.rank").alias("rank"),
         F.col("e.team.id").alias("team_id"),
         F.col("e.team.name").alias("team_name"),
