@@ -39,7 +39,7 @@ STG_STANDINGS_COLUMNS = [
 
 def fixture_rows(raw: DataFrame) -> DataFrame:
     """One flat row per raw fixture record, before the latest-load choice."""
-    flat = raw.select(
+    return keyed_fixture_rows(raw.select(
         F.col("fixture.id").alias("fixture_id"),
         utc_wall_clock(F.col("fixture.date")).alias("match_date"),
         F.col("league.id").alias("league_id"),
@@ -57,9 +57,14 @@ def fixture_rows(raw: DataFrame) -> DataFrame:
         F.col("fixture.venue.city").alias("venue_city"),
         F.col("fixture.status.short").alias("match_status"),
         F.col("ingestion_date"),
-    )
+    ))
+
+
+def keyed_fixture_rows(flat: DataFrame) -> DataFrame:
+    """Add the fixture key to flat fixture rows (the columns of stg_fixtures after it)."""
     return flat.select(
-        surrogate_key("fixture_id", "league_id", "season").alias("fixture_key"), *flat.columns
+        surrogate_key("fixture_id", "league_id", "season").alias("fixture_key"),
+        *STG_FIXTURES_COLUMNS[1:],
     )
 
 
@@ -69,7 +74,11 @@ def stage_fixtures(raw: DataFrame) -> DataFrame:
     Ties on the load date go to the smallest remaining columns in output
     order, nulls last, so exact repeats collapse.
     """
-    rows = fixture_rows(raw)
+    return latest_fixtures(fixture_rows(raw))
+
+
+def latest_fixtures(rows: DataFrame) -> DataFrame:
+    """The latest-load choice of staging over keyed fixture rows."""
     ties = remaining_columns(STG_FIXTURES_COLUMNS, ["fixture_key", "fixture_id", "ingestion_date"])
     return latest_per_key(rows, ["fixture_id"], "ingestion_date", ties).select(*STG_FIXTURES_COLUMNS)
 
@@ -101,8 +110,14 @@ def player_rows(raw: DataFrame) -> DataFrame:
         F.col("s.goals.assists").alias("assists"),
         F.col("ingestion_date"),
     )
+    return keyed_player_rows(flat)
+
+
+def keyed_player_rows(flat: DataFrame) -> DataFrame:
+    """Add the player statistics key to flat player entry rows."""
     return flat.select(
-        surrogate_key("player_id", "team_id", "league_name").alias("player_stat_key"), *flat.columns
+        surrogate_key("player_id", "team_id", "league_name").alias("player_stat_key"),
+        *STG_PLAYERS_COLUMNS[1:],
     )
 
 
@@ -112,7 +127,11 @@ def stage_players(raw: DataFrame) -> DataFrame:
     Other competitions of a player at the same club are dropped by design:
     the key holds no competition.
     """
-    rows = player_rows(raw)
+    return latest_players(player_rows(raw))
+
+
+def latest_players(rows: DataFrame) -> DataFrame:
+    """The latest-load choice of staging over keyed player entry rows."""
     ties = remaining_columns(STG_PLAYERS_COLUMNS, ["player_stat_key", "ingestion_date"])
     return latest_per_key(rows, ["player_id", "team_id"], "ingestion_date", ties).select(
         *STG_PLAYERS_COLUMNS
