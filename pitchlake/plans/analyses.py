@@ -205,7 +205,10 @@ def head_to_head_records(stg_fixtures: DataFrame) -> DataFrame:
 
 
 def _team_season_order() -> Window:
-    return Window.partitionBy("league_id", "season", "team_id").orderBy("match_date", "fixture_id")
+    """Matches of a team in time order; a match against itself lists home first."""
+    return Window.partitionBy("league_id", "season", "team_id").orderBy(
+        "match_date", "fixture_id", F.col("side").desc()
+    )
 
 
 def _played_results(team_results: DataFrame) -> DataFrame:
@@ -284,7 +287,7 @@ def form_reconciliation(stg_standings: DataFrame, team_results: DataFrame) -> Da
     results = team_results.where(
         F.col("result").isNotNull() & F.col("match_date").isNotNull()
         & F.col("league_id").isNotNull() & F.col("season").isNotNull()
-    ).select("league_id", "season", "team_id", "match_date", "fixture_id", "result")
+    ).select("league_id", "season", "team_id", "match_date", "fixture_id", "side", "result")
     keys = ["league_id", "season", "team_id"]
     s = standings.alias("s")
     r = results.alias("r")
@@ -293,10 +296,10 @@ def form_reconciliation(stg_standings: DataFrame, team_results: DataFrame) -> Da
     ]
     cand = s.join(r, cond).select(
         *[F.col(f"s.{k}").alias(k) for k in keys], F.col("s.ingestion_date").alias("ingestion_date"),
-        "r.match_date", "r.fixture_id", "r.result",
+        "r.match_date", "r.fixture_id", "r.side", "r.result",
     )
     w = Window.partitionBy(*keys, "ingestion_date").orderBy(
-        F.col("match_date").desc(), F.col("fixture_id").desc()
+        F.col("match_date").desc(), F.col("fixture_id").desc(), F.col("side").asc()
     )
     last5 = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 5)
     form = last5.groupBy(*keys, "ingestion_date").agg(
