@@ -1,0 +1,67 @@
+"""Approximate aggregates that stay cheap on every load."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(counters: dict, k: int) -> dict:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counters.items() if c > cut}
+
+
+def heavy_hitters(
+    items: DataFrame,
+    rows_col: str,
+    item_col: str,
+    support: float = 0.01,
+    slack: float = 0.001,
+    max_per_row: int = 2,
+) -> DataFrame:
+    """Items occurring in at least ``support`` of the rows, in one pass.
+
+    ``items`` has one row per input row with an array ``item_col`` of its
+    items (at most ``max_per_row``) and ``rows_col`` = 1. Each partition keeps
+    a Misra-Gries summary of k counters, which undercounts each item by at
+    most (items seen)/(k+1). Summaries are added up per item, so the total
+    undercount is at most max_per_row * N / (k+1) <= slack/2 * N. Reporting
+    estimates >= (support - slack/2) * N returns every item at or above
+    ``support`` and none below ``support - slack``; each estimate is within
+    ``slack`` * N of the truth. Memory per task is O(k + batch size).
+    """
+    k = int(math.ceil(2 * max_per_row / slack))
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        rows = 0
+        for batch in batches:
+            rows += int(batch[rows_col].sum())
+            values = batch[item_col].explode().dropna()
+            for item, c in values.value_counts().items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = _misra_gries(counters, k)
+        out = pd.DataFrame({"item": list(counters.keys()), "estimate": list(counters.values())})
+        out["rows"] = 0
+        yield pd.concat(
+            [out, pd.DataFrame({"item": [None], "estimate": [0], "rows": [rows]})],
+            ignore_index=True,
+        ).astype({"estimate": "int64", "rows": "int64"})
+
+    summaries = items.select(rows_col, item_col).mapInPandas(
+        summarize, "item bigint, estimate bigint, rows bigint"
+    )
+    totals = summaries.agg(F.sum("rows").alias("n"))
+    estimates = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum("estimate").alias("estimate")
+    )
+    return estimates.crossJoin(totals).where(
+        F.col("estimate") >= F.lit(support - slack / 2) * F.col("n")
+    ).drop("n")

@@ -71,3 +71,24 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+class Scratch:
+    """Intermediate tables of one job run, written under the checkpoint root.
+
+    ``keep(df)`` writes ``df`` as Parquet into a new sub-folder and returns
+    the table read back: the lineage is cut, the data survives executor loss,
+    and loops do not grow their plans. Used in place of repeated
+    ``DataFrame.checkpoint()`` calls, whose cost grew with each round here.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self.root = new_work_dir(spark, purpose)
+        self.count = 0
+
+    def keep(self, df, name: str = "t"):
+        path = f"{self.root}/{self.count:05d}-{name}"
+        self.count += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
