@@ -146,3 +146,15 @@ def upsert_matches_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def players_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player identity history after a snapshot run on every player load date."""
     return snapshot.players_snapshot_replay(read_feed(spark, tables_dir, "players"))
+
+
+def replay_daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match facts after a daily refresh on every landing day, full first,
+    then incremental with a three-day lookback (closed form, see plans.replay)."""
+    from pitchlake.plans.replay import replayed_matches
+
+    return replayed_matches(
+        read_feed_table(spark, tables_dir, "fixture_feed"),
+        read_feed_table(spark, tables_dir, "player_feed"),
+        read_feed_table(spark, tables_dir, "standing_feed"),
+    )

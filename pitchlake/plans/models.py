@@ -8,7 +8,7 @@ import math
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.plans.ratings import ratings_at_day_start
@@ -17,23 +17,69 @@ from pitchlake.workspace import Scratch, checkpoint_root
 OUTCOMES = ("home", "draw", "away")
 
 
+FEATURES = ["elo_diff", "elo_gap", "form_diff", "attack_diff", "defence_diff"]
+
+# Prior matches a team's running averages are shrunk toward zero by.
+SHRINK_MATCHES = 5.0
+
+
+def team_form_before_day(matches: DataFrame) -> DataFrame:
+    """Each team's running goal averages over its matches on earlier days.
+
+    Per team and day the goals are summed, then accumulated over the team's
+    previous days only (a window ending one row back), so a match never sees
+    its own day. Averages are shrunk toward zero for teams with few matches.
+    """
+    sides = matches.select(
+        F.col("home_team_id").alias("team_id"), F.to_date("match_date").alias("day"),
+        F.col("home_score").alias("gf"), F.col("away_score").alias("ga"),
+    ).unionByName(matches.select(
+        F.col("away_team_id").alias("team_id"), F.to_date("match_date").alias("day"),
+        F.col("away_score").alias("gf"), F.col("home_score").alias("ga"),
+    ))
+    daily = sides.groupBy("team_id", "day").agg(
+        F.count("*").alias("n"), F.sum("gf").alias("gf"), F.sum("ga").alias("ga")
+    )
+    before = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.coalesce(F.sum("n").over(before), F.lit(0))
+    gf = F.coalesce(F.sum("gf").over(before), F.lit(0))
+    ga = F.coalesce(F.sum("ga").over(before), F.lit(0))
+    return daily.select(
+        "team_id", "day",
+        (gf / (n + F.lit(SHRINK_MATCHES))).alias("gf_pg"),
+        (ga / (n + F.lit(SHRINK_MATCHES))).alias("ga_pg"),
+    )
+
+
 def outcome_features(matches: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Per played match: label (0 home win, 1 draw, 2 away win) and features
-    known before kick-off: both teams' Elo ratings at the start of the match day."""
+    """Per played match with a fixture id: label (0 home win, 1 draw, 2 away
+    win) and features known before kick-off: both teams' Elo ratings at the
+    start of the match day and their goal averages over earlier days."""
     start = ratings_at_day_start(timeline)
     home = start.where(F.col("side") == "home").select("fixture_id", F.col("day_start").alias("home_elo"))
     away = start.where(F.col("side") == "away").select("fixture_id", F.col("day_start").alias("away_elo"))
+    form = team_form_before_day(matches)
+    hf = form.select(F.col("team_id").alias("home_team_id"), "day", F.col("gf_pg").alias("h_gf"), F.col("ga_pg").alias("h_ga"))
+    af = form.select(F.col("team_id").alias("away_team_id"), "day", F.col("gf_pg").alias("a_gf"), F.col("ga_pg").alias("a_ga"))
     label = (
         F.when(F.col("home_score") > F.col("away_score"), 0.0)
         .when(F.col("home_score") == F.col("away_score"), 1.0)
         .otherwise(2.0)
     )
-    feats = matches.join(home, "fixture_id").join(away, "fixture_id").select(
-        "fixture_id", "match_date", label.alias("label"),
-        ((F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_diff"),
-        (F.abs(F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_gap"),
+    keyed = matches.where(F.col("fixture_id").isNotNull()).withColumn("day", F.to_date("match_date"))
+    feats = (
+        keyed.join(home, "fixture_id").join(away, "fixture_id")
+        .join(hf, ["home_team_id", "day"]).join(af, ["away_team_id", "day"])
+        .select(
+            "fixture_id", "match_date", label.alias("label"),
+            ((F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_diff"),
+            (F.abs(F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_gap"),
+            ((F.col("h_gf") - F.col("h_ga")) - (F.col("a_gf") - F.col("a_ga"))).alias("form_diff"),
+            (F.col("h_gf") - F.col("a_gf")).alias("attack_diff"),
+            (F.col("a_ga") - F.col("h_ga")).alias("defence_diff"),
+        )
     )
-    return VectorAssembler(inputCols=["elo_diff", "elo_gap"], outputCol="features").transform(feats)
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
 
 
 def fit_outcome_model(features: DataFrame, before: dt.date, model_path: str | None = None) -> LogisticRegressionModel:

@@ -37,8 +37,11 @@ STG_STANDINGS_COLUMNS = [
 ]
 
 
-def fixture_rows(raw: DataFrame) -> DataFrame:
-    """One flat row per raw fixture record, before the latest-load choice."""
+def fixture_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One flat row per raw fixture record, before the latest-load choice.
+
+    ``carry`` names extra raw columns to keep after the staging columns.
+    """
     return keyed_fixture_rows(raw.select(
         F.col("fixture.id").alias("fixture_id"),
         utc_wall_clock(F.col("fixture.date")).alias("match_date"),
@@ -57,14 +60,15 @@ def fixture_rows(raw: DataFrame) -> DataFrame:
         F.col("fixture.venue.city").alias("venue_city"),
         F.col("fixture.status.short").alias("match_status"),
         F.col("ingestion_date"),
-    ))
+        *carry,
+    ), carry)
 
 
-def keyed_fixture_rows(flat: DataFrame) -> DataFrame:
+def keyed_fixture_rows(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add the fixture key to flat fixture rows (the columns of stg_fixtures after it)."""
     return flat.select(
         surrogate_key("fixture_id", "league_id", "season").alias("fixture_key"),
-        *STG_FIXTURES_COLUMNS[1:],
+        *STG_FIXTURES_COLUMNS[1:], *carry,
     )
 
 
@@ -138,7 +142,7 @@ def latest_players(rows: DataFrame) -> DataFrame:
     )
 
 
-def standing_rows(raw: DataFrame) -> DataFrame:
+def standing_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per team entry of every group; null or empty groups add none.
 
     Two explode steps rather than ``flatten``: one null group would turn the
@@ -150,8 +154,8 @@ def standing_rows(raw: DataFrame) -> DataFrame:
         F.col("league.country").alias("league_country"),
         F.col("league.season").alias("season"),
     ]
-    scalars = ["league_id", "league_name", "league_country", "season", "ingestion_date"]
-    groups = raw.select(*league, "ingestion_date", F.explode("league.standings").alias("g"))
+    scalars = ["league_id", "league_name", "league_country", "season", "ingestion_date", *carry]
+    groups = raw.select(*league, "ingestion_date", *carry, F.explode("league.standings").alias("g"))
     entries = groups.select(*scalars, F.explode("g").alias("e"))
     flat = entries.select(
         "league_id", "league_name", "league_country", "season",
@@ -166,6 +170,7 @@ def standing_rows(raw: DataFrame) -> DataFrame:
         F.col("e.all.draw").alias("draws"),
         F.col("e.all.lose").alias("losses"),
         F.col("ingestion_date"),
+        *carry,
     )
     return flat.select(
         surrogate_key("league_id", "team_id", "season").alias("standing_key"), *flat.columns
