@@ -3,6 +3,7 @@ from response bodies."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -222,3 +223,77 @@ def stage_players_from_bodies(responses: DataFrame) -> DataFrame:
         "ingestion_date",
     )
     return latest_players(keyed_player_rows(flat))
+
+
+def daily_ingest(
+    tracked_leagues: DataFrame,
+    day,
+    season: int,
+    transport: api.Transport,
+    lake_root: str,
+    clock=None,
+) -> DataFrame:
+    """The daily ingestion job: the day's league by rotation, every page of the
+    three entities fetched from executors, answers judged and landed.
+
+    Returns the run summary (see ``daily_run_summary``). Answers are written
+    out once (checkpointed inside the fetch) before they are judged and landed.
+    """
+    plan = rotation_plan(tracked_leagues, day, day)
+    requests = plan.select(
+        F.col("entity").alias("endpoint"), "league_id", F.lit(season).cast("bigint").alias("season")
+    )
+    answers = api.fetch_all_pages(requests, transport, clock=clock or time.time).checkpoint()
+    for endpoint in api.ENDPOINT_ENTITY:
+        land(answers, lake_root, endpoint)
+    return daily_run_summary(plan, answers)
+
+
+def answers_for_plan(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """Recorded answers to the requests of a rotation plan (same entity,
+    league and UTC request day), every attempt and page."""
+    wanted = plan.select(
+        F.col("entity").alias("endpoint"), "league_id", F.col("plan_date").alias("_day")
+    )
+    return responses.withColumn("_day", utc_date(F.col("requested_at"))).join(
+        wanted, ["endpoint", "league_id", "_day"], "left_semi"
+    ).drop("_day")
+
+
+def daily_run_summary(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """What a daily ingestion run got for each planned (day, entity, league).
+
+    ``responses`` are the answers of the run (every attempt and page). Per
+    planned fetch: answers received, accepted and rejected, records in the
+    accepted answers, and whether its partition may be landed (every page
+    has an accepted answer and no announced page is missing).
+    """
+    judged = api.judge(responses).select(
+        F.col("endpoint").alias("entity"), "league_id", "season",
+        utc_date(F.col("requested_at")).alias("plan_date"), "accepted",
+        F.coalesce(F.size(api.get(F.col("v"), "$.response", "array<variant>")), F.lit(0)).alias("n"),
+    )
+    per_fetch = judged.groupBy("plan_date", "entity", "league_id", "season").agg(
+        F.count("*").alias("answers"),
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).cast("bigint").alias("records"),
+    )
+    blocked = None
+    for endpoint in api.ENDPOINT_ENTITY:
+        part = blocked_partitions(responses, endpoint).select(
+            F.lit(endpoint).alias("entity"), "season", "league_id",
+            F.col("ingestion_date").alias("plan_date"), F.lit(True).alias("blocked"),
+        )
+        blocked = part if blocked is None else blocked.unionByName(part)
+    out = plan.join(per_fetch, ["plan_date", "entity", "league_id"], "left").join(
+        blocked, ["plan_date", "entity", "league_id", "season"], "left"
+    )
+    return out.select(
+        "plan_date", "entity", "league_id", "season",
+        F.coalesce("answers", F.lit(0)).alias("answers"),
+        F.coalesce("accepted", F.lit(0)).alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        ((F.coalesce(F.col("accepted"), F.lit(0)) > 0) & F.col("blocked").isNull()).alias("landed"),
+    )

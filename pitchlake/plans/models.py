@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -79,19 +80,51 @@ def outcome_features(matches: DataFrame, timeline: DataFrame) -> DataFrame:
             (F.col("a_ga") - F.col("h_ga")).alias("defence_diff"),
         )
     )
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
+    return feats
 
 
-def fit_outcome_model(features: DataFrame, before: dt.date, model_path: str | None = None) -> LogisticRegressionModel:
-    """Multinomial logistic regression on matches that kicked off before ``before``."""
+# Candidate (features, regularization) pairs; the fit keeps the one with the
+# lowest log-loss on the latest fifth of the training period.
+CANDIDATES = (
+    (("elo_diff",), 0.2),
+    (("form_diff",), 0.05),
+    (("elo_diff", "form_diff"), 0.2),
+    (tuple(FEATURES), 0.2),
+)
+
+
+def fit_outcome_model(features: DataFrame, before: dt.date, model_path: str | None = None) -> PipelineModel:
+    """Multinomial logistic regression on matches that kicked off before ``before``.
+
+    Feature set and regularization are chosen on a time-ordered validation
+    split (the last fifth of the training period), then the chosen model is
+    refitted on the whole training period and saved to ``model_path``.
+    """
     train = features.where(F.col("match_date") < F.lit(before).cast("timestamp_ntz"))
-    model = LogisticRegression(family="multinomial", maxIter=100, regParam=1e-4).fit(train)
+    bounds = train.agg(F.min("match_date"), F.max("match_date")).first()
+    split = bounds[0] + (bounds[1] - bounds[0]) * 0.8
+    fit_part = train.where(F.col("match_date") < F.lit(split))
+    check_part = train.where(F.col("match_date") >= F.lit(split))
+
+    def pipeline(cols, reg):
+        return Pipeline(stages=[
+            VectorAssembler(inputCols=list(cols), outputCol="features"),
+            LogisticRegression(family="multinomial", maxIter=100, regParam=reg),
+        ])
+
+    best = None
+    for cols, reg in CANDIDATES:
+        model = pipeline(cols, reg).fit(fit_part)
+        loss = log_loss(predict_outcomes(model, check_part), check_part).first()[0]
+        if best is None or loss < best[0]:
+            best = (loss, cols, reg)
+    model = pipeline(best[1], best[2]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     return model
 
 
-def predict_outcomes(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+def predict_outcomes(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Home, draw and away probabilities per match."""
     p = vector_to_array(F.col("probability"))
     return model.transform(features).select(
