@@ -60,19 +60,22 @@ def dim_leagues(stg_fixtures: DataFrame) -> DataFrame:
 
 
 def team_candidates(stg_fixtures: DataFrame, stg_standings: DataFrame) -> DataFrame:
-    """Every (team_id, team_name, date) sighting: home, away and standings; repeats kept."""
-    home = stg_fixtures.select(
-        F.col("home_team_id").alias("team_id"), F.col("home_team_name").alias("team_name"),
-        F.col("ingestion_date").alias("last_loaded_at"),
-    )
-    away = stg_fixtures.select(
-        F.col("away_team_id").alias("team_id"), F.col("away_team_name").alias("team_name"),
+    """Every (team_id, team_name, date) sighting: home, away and standings; repeats kept.
+
+    Home and away sides come out of one pass over the fixtures (an explode of
+    the two sides), not two scans.
+    """
+    sides = stg_fixtures.select(
         F.col("ingestion_date").alias("last_loaded_at"),
-    )
+        F.explode(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team_name").alias("team_name")),
+            F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team_name").alias("team_name")),
+        )).alias("side"),
+    ).select("side.team_id", "side.team_name", "last_loaded_at")
     table = stg_standings.select(
         "team_id", "team_name", F.col("ingestion_date").alias("last_loaded_at")
     )
-    return home.unionByName(away).unionByName(table)
+    return sides.unionByName(table)
 
 
 def dim_teams(stg_fixtures: DataFrame, stg_standings: DataFrame) -> DataFrame:

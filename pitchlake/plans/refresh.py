@@ -113,11 +113,12 @@ def refresh(
     def prev(table: str) -> DataFrame | None:
         return None if prev_run is None else spark.read.parquet(_table_path(prev_run, table))
 
-    stg_p_all = staging.stage_players(read_feed("players", None))
-    stg_s_all = staging.stage_standings(read_feed("standings", None))
+    # Whole staging tables are used by several tables each: parse and shuffle once.
+    stg_p_all = _write(staging.stage_players(read_feed("players", None)), run_dir, "staging/stg_players")
+    stg_s_all = _write(staging.stage_standings(read_feed("standings", None)), run_dir, "staging/stg_standings")
     out: dict[str, DataFrame] = {}
     if prev_run is None:
-        stg_f = staging.stage_fixtures(read_feed("fixtures", None))
+        stg_f = _write(staging.stage_fixtures(read_feed("fixtures", None)), run_dir, "staging/stg_fixtures")
         out["dim_leagues"] = _write(marts.dim_leagues(stg_f), run_dir, "dim_leagues")
         out["dim_teams"] = _write(marts.dim_teams(stg_f, stg_s_all), run_dir, "dim_teams")
         out["dim_players"] = _write(marts.dim_players(stg_p_all), run_dir, "dim_players")

@@ -87,8 +87,11 @@ class Scratch:
         self.root = new_work_dir(spark, purpose)
         self.count = 0
 
-    def keep(self, df, name: str = "t"):
+    def keep(self, df, name: str = "t", partition_by: tuple[str, ...] = ()):
         path = f"{self.root}/{self.count:05d}-{name}"
         self.count += 1
-        df.write.parquet(path)
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return self.spark.read.parquet(path)
