@@ -113,3 +113,33 @@ def test_closed_form_replay_equals_daily_runs(spark, scratch):
     closed = replayed_matches(fixtures, players, standings)
     cols = closed.columns
     assert sorted(map(tuple, stepwise.select(*cols).collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_incremental_job_equals_two_refresh_runs(spark, scratch):
+    from pitchlake.jobs.refresh import incremental_refresh_matches
+
+    fixtures, players, standings = feeds(spark)
+    frames = {"fixtures": fixtures, "players": players, "standings": standings}
+    tables = f"{scratch}/tables"
+    for name, df in (("fixture_feed", fixtures), ("player_feed", players), ("standing_feed", standings)):
+        df.write.parquet(f"{tables}/{name}.parquet")
+    cut = dt.datetime(2024, 1, 7, tzinfo=dt.timezone.utc)
+    warehouse = f"file://{scratch}/warehouse"
+    lenient = {name: "warn" for _, name in CHECKS}
+
+    def reader(before):
+        def read(entity, since):
+            df = frames[entity]
+            if before is not None:
+                df = df.where(F.unix_micros("landed_at") < F.lit(int(before.timestamp() * 1_000_000)))
+            if since is not None:
+                df = df.where(F.col("ingestion_date") >= F.lit(since))
+            return df.select(*record_columns(entity), *PARTITION_COLUMNS)
+        return read
+
+    refresh.refresh(spark, reader(cut), warehouse, D(2024, 1, 6), full_refresh=True, severities=lenient)
+    refresh.refresh(spark, reader(None), warehouse, D(2024, 1, 14), severities=lenient)
+    stepwise = refresh.read_table(spark, warehouse, "fct_matches")
+    job = incremental_refresh_matches(spark, tables, cut=cut)
+    cols = job.columns
+    assert sorted(map(tuple, stepwise.select(*cols).collect())) == sorted(map(tuple, job.collect()))
