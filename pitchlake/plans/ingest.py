@@ -166,7 +166,13 @@ def land(responses: DataFrame, lake_root: str, endpoint: str) -> None:
 
 def stage_fixtures_from_bodies(responses: DataFrame) -> DataFrame:
     """stg_fixtures built straight from fixtures answer bodies read by path."""
-    el = api.accepted_elements(responses, "fixtures")
+    return stage_fixtures_from_elements(api.accepted_elements(responses, "fixtures"))
+
+
+def stage_fixtures_from_elements(el: DataFrame) -> DataFrame:
+    """stg_fixtures from untyped fixture records (variant ``e`` plus
+    ``ingestion_date``), read by path: quoted numbers are read as numbers and
+    unreadable values become null."""
     flat = el.select(
         _v("$.fixture.id", "bigint").alias("fixture_id"),
         utc_wall_clock(_v("$.fixture.date", "string")).alias("match_date"),
@@ -191,7 +197,11 @@ def stage_fixtures_from_bodies(responses: DataFrame) -> DataFrame:
 
 def stage_players_from_bodies(responses: DataFrame) -> DataFrame:
     """stg_players built straight from players answer bodies of every page."""
-    el = api.accepted_elements(responses, "players")
+    return stage_players_from_elements(api.accepted_elements(responses, "players"))
+
+
+def stage_players_from_elements(el: DataFrame) -> DataFrame:
+    """stg_players from untyped player records (variant ``e`` plus ``ingestion_date``)."""
     entries = el.select(
         _v("$.player.id", "bigint").alias("player_id"),
         _v("$.player.name", "string").alias("App_name"),

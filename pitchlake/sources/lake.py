@@ -60,6 +60,27 @@ def read_raw(
     return df.select(*record_columns(entity), *PARTITION_COLUMNS)
 
 
+def read_raw_variant(spark: SparkSession, root: str, entity: str, layout: str = "array") -> DataFrame:
+    """Read an entity's landed files without a schema: one variant ``e`` per record.
+
+    ``"array"`` files are read whole and their root array is exploded;
+    ``"lines"`` files give one record per line. Text that is not JSON gives
+    a null record instead of failing the scan. Partition columns come from the
+    folder names, so drifting payloads can still be staged by path (see
+    ``plans.ingest``) and pruned by load date.
+    """
+    if layout not in ("array", "lines"):
+        raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
+    path = entity_path(root, entity)
+    text = spark.read.option("wholetext", layout == "array").option("basePath", path).text(path)
+    parts = [F.col(c).cast(t) for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))]
+    parsed = text.select(F.try_parse_json("value").alias("doc"), *parts)
+    if layout == "lines":
+        return parsed.select(F.col("doc").alias("e"), *PARTITION_COLUMNS)
+    elements = F.explode(F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+    return parsed.select(elements.alias("e"), *PARTITION_COLUMNS)
+
+
 def write_raw(df: DataFrame, root: str, entity: str) -> None:
     """Land records under season/league/date folders as JSON Lines.
 

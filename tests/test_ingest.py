@@ -100,3 +100,16 @@ def test_lake_round_trip_equals_body_staging(spark, small_dir, scratch):
     from_lake = stage_fixtures(read_raw(spark, lake, "fixtures", layout="lines"))
     from_bodies = ingest.stage_fixtures_from_bodies(accepted)
     assert sorted(map(tuple, from_lake.collect())) == sorted(map(tuple, from_bodies.collect()))
+
+
+def test_typed_and_variant_lake_scans_stage_alike(spark, odd_dir, scratch):
+    from pitchlake.plans.ingest import stage_fixtures_from_elements
+    from pitchlake.sources.lake import read_feed, read_raw_variant, write_raw
+
+    lake = f"file://{scratch}/lake"
+    write_raw(read_feed(spark, odd_dir, "fixtures"), lake, "fixtures")
+    typed = stage_fixtures(read_raw(spark, lake, "fixtures", layout="lines"))
+    untyped = stage_fixtures_from_elements(read_raw_variant(spark, lake, "fixtures", layout="lines"))
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, untyped.collect()))
+    from_table = stage_fixtures(read_feed(spark, odd_dir, "fixtures"))
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, from_table.collect()))
