@@ -17,6 +17,7 @@ from pitchlake.plans.staging import (
 )
 from pitchlake.sources import api
 from pitchlake.sources.lake import write_raw
+from pitchlake.workspace import checkpoint_root
 from pitchlake.sources.schemas import PARTITION_COLUMNS, record_schema
 
 ENTITIES = ("fixtures", "players", "standings")
@@ -248,6 +249,7 @@ def daily_ingest(
     Returns the run summary (see ``daily_run_summary``). Answers are written
     out once (checkpointed inside the fetch) before they are judged and landed.
     """
+    checkpoint_root(tracked_leagues.sparkSession)
     plan = rotation_plan(tracked_leagues, day, day)
     requests = plan.select(
         F.col("entity").alias("endpoint"), "league_id", F.lit(season).cast("bigint").alias("season")
