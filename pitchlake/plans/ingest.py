@@ -22,13 +22,16 @@ from pitchlake.sources.schemas import PARTITION_COLUMNS, record_schema
 
 ENTITIES = ("fixtures", "players", "standings")
 
+# The rotation config is broadcast only while it is this small (it was counted).
+BROADCAST_LEAGUES_MAX = 10_000
+
 
 def rotation_plan(tracked_leagues: DataFrame, first_day, last_day) -> DataFrame:
     """The league each entity's daily fetch takes on every day of a period.
 
     A day takes the tracked league whose slot equals its day of year
-    (1 for January 1) modulo the number of tracked leagues. The config is a
-    handful of rows, so it is broadcast to the calendar.
+    (1 for January 1) modulo the number of tracked leagues. The config is
+    counted first and broadcast to the calendar only when small.
     """
     n = tracked_leagues.count()
     if n == 0:
@@ -36,7 +39,9 @@ def rotation_plan(tracked_leagues: DataFrame, first_day, last_day) -> DataFrame:
     days = tracked_leagues.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("plan_date")
     )
-    slots = F.broadcast(tracked_leagues.select("slot", "league_id"))
+    slots = tracked_leagues.select("slot", "league_id")
+    if n <= BROADCAST_LEAGUES_MAX:
+        slots = F.broadcast(slots)
     plan = days.join(slots, F.pmod(F.dayofyear("plan_date"), F.lit(n)) == F.col("slot"))
     return plan.select(
         "plan_date", F.explode(F.array(*[F.lit(e) for e in ENTITIES])).alias("entity"), "league_id"
