@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.plans import analyses, checks, marts, staging
 from pitchlake.sources.lake import read_feed
+from pitchlake.workspace import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a warehouse table into a new folder under the checkpoint root and
+    return it as read back (the refresh job writes into run folders instead)."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def as_view(df: DataFrame, name: str) -> DataFrame:
@@ -96,47 +105,53 @@ def stg_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_leagues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_leagues(_fixtures(spark, tables_dir))
+    return stored(marts.dim_leagues(_fixtures(spark, tables_dir)), "dim_leagues")
 
 
 def dim_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _teams(spark, tables_dir, _fixtures(spark, tables_dir))
+    return stored(_teams(spark, tables_dir, _fixtures(spark, tables_dir)), "dim_teams")
 
 
 def dim_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_players(staging.stage_players(read_feed(spark, tables_dir, "players")))
+    return stored(marts.dim_players(staging.stage_players(read_feed(spark, tables_dir, "players"))), "dim_players")
 
 
 def dim_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_venues(_fixtures(spark, tables_dir))
+    return stored(marts.dim_venues(_fixtures(spark, tables_dir)), "dim_venues")
 
 
 def fct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fct_matches(_fixtures(spark, tables_dir))
+    return stored(marts.fct_matches(_fixtures(spark, tables_dir)), "fct_matches")
 
 
 def fct_season_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg_f = _fixtures(spark, tables_dir)
     stg_s = staging.stage_standings(read_feed(spark, tables_dir, "standings"))
-    return marts.fct_season_standing(
+    return stored(marts.fct_season_standing(
         stg_s, marts.dim_leagues(stg_f), marts.dim_teams(stg_f, stg_s)
-    )
+    ), "fct_season_standing")
 
 
 def fct_player_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg_f = _fixtures(spark, tables_dir)
     stg_p = staging.stage_players(read_feed(spark, tables_dir, "players"))
-    return marts.fct_player_season_stats(stg_p, None, _teams(spark, tables_dir, stg_f))
+    return stored(
+        marts.fct_player_season_stats(stg_p, None, _teams(spark, tables_dir, stg_f)),
+        "fct_player_season_stats",
+    )
 
 
 def bridge_team_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg_f = _fixtures(spark, tables_dir)
     stg_s = staging.stage_standings(read_feed(spark, tables_dir, "standings"))
-    return marts.bridge_team_league(stg_s, marts.dim_teams(stg_f, stg_s), marts.dim_leagues(stg_f))
+    return stored(
+        marts.bridge_team_league(stg_s, marts.dim_teams(stg_f, stg_s), marts.dim_leagues(stg_f)),
+        "bridge_team_league",
+    )
 
 
 def fct_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_from_tables(spark, tables_dir).fct_transfers
+    return stored(star_from_tables(spark, tables_dir).fct_transfers, "fct_transfers")
 
 
 def top_teams_by_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
