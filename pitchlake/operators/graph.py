@@ -10,45 +10,58 @@ from pyspark.sql import functions as F
 from pitchlake.workspace import Scratch
 
 
-def connected_components(
-    edges: DataFrame,
-    nodes: DataFrame,
-    group_cols: Sequence[str] = (),
-    max_iterations: int = 100,
-) -> DataFrame:
+def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy(*keys, "src").agg(F.min("dst").alias("least"))
+    return (
+        both.where("dst > src").join(least, [*keys, "src"])
+        .select(*keys, F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+    )
+
+
+def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest of them."""
+    least = edges.groupBy(*keys, "src").agg(F.min("dst").alias("least"))
+    moved = edges.join(least, [*keys, "src"]).where("dst > least").select(
+        *keys, F.col("dst").alias("src"), F.col("least").alias("dst")
+    )
+    return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` has ``src`` and ``dst`` (and ``group_cols``), ``nodes`` has
     ``id`` (and ``group_cols``); with group columns, each group is its own
-    graph and all groups are solved together. Each round takes the minimum
-    label over a node's neighbours, then jumps each label to its label's
-    label (pointer jumping), which roughly halves distances per round. Each
-    round's labels are written under the shared checkpoint folder so the
-    plan does not grow, and the loop stops when no label changes. Returns
-    ``group_cols``, ``id``, ``component``.
+    graph and all groups are solved together. Edges with a null end are
+    ignored. Returns ``group_cols``, ``id``, ``component``.
+
+    Alternating large-star and small-star steps turn every component into a
+    star around its smallest node. They never gather a node's neighbours in
+    one row: minima combine before the shuffle, and the joins back have one
+    row per node on one side, so a skewed node can be split. The number of
+    edges never grows. The loop ends when a full round changes nothing.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    g = list(group_cols)
-    both = edges.select(*g, "src", "dst").unionByName(
-        edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    both = scratch.keep(both, "edges")
-    labels = scratch.keep(nodes.select(*g, "id").distinct().withColumn("component", F.col("id")), "labels")
-    for _ in range(max_iterations):
-        spread = both.join(labels.withColumnRenamed("id", "src"), g + ["src"]).groupBy(
-            *g, F.col("dst").alias("id")
-        ).agg(F.min("component").alias("candidate"))
-        stepped = labels.join(spread, g + ["id"], "left").select(
-            *g, "id", F.least("component", F.coalesce("candidate", "component")).alias("component")
-        )
-        parent = stepped.select(*g, F.col("id").alias("component"), F.col("component").alias("grand"))
-        jumped = scratch.keep(stepped.join(parent, g + ["component"], "left").select(
-            *g, "id", F.least("component", F.coalesce("grand", "component")).alias("component")
-        ), "labels")
-        changed = jumped.join(
-            labels.withColumnRenamed("component", "old"), g + ["id"]
-        ).where(F.col("component") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    keys = list(group_cols)
+    links = scratch.keep(
+        edges.where("src <> dst")
+        .select(*keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        now = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)"))
+        ).first()
+        if now == state or now[0] == 0:
+            break
+        state = now
+        before, links = links, scratch.keep(_small_star(_large_star(links, keys), keys), "links")
+        scratch.drop(before)
+    labels = links.select(*keys, F.col("src").alias("id"), F.col("dst").alias("component"))
+    return nodes.select(*keys, "id").distinct().join(labels, [*keys, "id"], "left").select(
+        *keys, "id", F.coalesce("component", "id").alias("component")
+    )

@@ -8,7 +8,6 @@ configured location gets a private temporary one, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,20 +38,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return root.rstrip("/") + f"/pitchlake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file operations."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,6 +71,7 @@ class Scratch:
         self.spark = spark
         self.root = new_work_dir(spark, purpose)
         self.count = 0
+        self.paths: dict[int, str] = {}
 
     def keep(self, df, name: str = "t", partition_by: tuple[str, ...] = ()):
         path = f"{self.root}/{self.count:05d}-{name}"
@@ -94,4 +80,11 @@ class Scratch:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def drop(self, table) -> None:
+        """Delete a table that ``keep`` returned and that nothing will read again."""
+        fs, hpath = _fs(self.spark, self.paths.pop(id(table)))
+        fs.delete(hpath, True)
