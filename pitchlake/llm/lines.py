@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlake.llm.textkeys import text_key
 from pitchlake.workspace import list_subdirs, path_exists
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -135,16 +136,11 @@ def line_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 ["text_a", "text_b", "line", "first", "key_a", "key_b"],
             )
 
-    return docs.select(*_text_key(text_col), text_col).mapInArrow(
+    return docs.select(*text_key(text_col), text_col).mapInArrow(
         run, "text_a long, text_b long, line int, first boolean, key_a long, key_b long"
     )
 
 
-def _text_key(text_col: str) -> list[Column]:
-    """128 bits that identify a text, so that rows need no unique id."""
-    return [F.xxhash64(text_col).alias("text_a"), F.xxhash64(F.lit("b"), text_col).alias("text_b")]
-
-
 class LineIndex:
     """Document counts of lines in a folder, with ``insert``, ``delete`` and ``drop_lines``.
 
@@ -272,7 +268,7 @@ class LineIndex:
             return pd.DataFrame(out, columns=list(CUT_COLUMNS))
 
         names = docs.columns
-        left = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *_text_key(text_col))
+        left = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *text_key(text_col))
         return left.join(dropped, ["text_a", "text_b"], "left").withColumn(
             "cut", cut(F.col("row").getField(text_col), "lines")
         ).select(*[F.col("row").getField(c).alias(c) for c in names if c not in CUT_COLUMNS], "cut.*")
