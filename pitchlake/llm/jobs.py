@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import bpe, simhash
+from pitchlake.llm import bpe, decontaminate, quality, simhash, toxicity
+from pitchlake.llm.labelled import held_out, training_sample
 from pitchlake.llm.lines import LineIndex, line_keys
 from pitchlake.workspace import Scratch
 
@@ -49,3 +50,45 @@ def token_digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def bpe_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the word-level BPE vocabulary and decoded again."""
     return token_digest(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words inside ten-word passages of benchmark items, and those items."""
+    found = decontaminate.contamination(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window_words=10
+    )
+    items = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def _judged(scored: DataFrame, parts: int, part: int) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out("doc_id", parts, part).alias("held_out"), "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.NeighbourVote:
+    """The quality classifier, fitted on labelled documents outside the test fifth."""
+    return quality.fit_quality(training_sample(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), "quality",
+        held_out("doc_id", 5, 0), quality.SAMPLE_ROWS,
+    ))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; one fifth of the ids is never trained on."""
+    scored = quality.score_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"), quality_model(spark, tables_dir))
+    return _judged(scored, 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; one quarter of the ids is never trained on."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(training_sample(
+        docs, _table(spark, tables_dir, "labels"), "toxic", held_out("doc_id", 4, 2), toxicity.SAMPLE_ROWS
+    ))
+    return _judged(toxicity.score_toxicity(docs.select("doc_id", "text"), model), 4, 2)
