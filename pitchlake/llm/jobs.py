@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import bpe, decontaminate, quality, simhash, toxicity
+from pitchlake.llm.html import extract_text
 from pitchlake.llm.labelled import held_out, training_sample
 from pitchlake.llm.lines import LineIndex, line_keys
+from pitchlake.llm.urls import SiteRule, judge_urls
 from pitchlake.workspace import Scratch
 
+SITE_RULES = (
+    SiteRule("allow", "com", "/"),
+    SiteRule("block", "example.com", "/en/"),
+    SiteRule("allow", "www.example.com", "/en/"),
+    SiteRule("block", "net", "/es/"),
+    SiteRule("block", "net", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -92,3 +102,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs, _table(spark, tables_dir, "labels"), "toxic", held_out("doc_id", 4, 2), toxicity.SAMPLE_ROWS
     ))
     return _judged(toxicity.score_toxicity(docs.select("doc_id", "text"), model), 4, 2)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by which site rule."""
+    return judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
