@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import bpe, decontaminate, quality, simhash, toxicity
+from pitchlake.llm.embeddings import near_duplicate_embeddings
 from pitchlake.llm.html import extract_text
 from pitchlake.llm.labelled import held_out, training_sample
 from pitchlake.llm.lines import LineIndex, line_keys
+from pitchlake.llm.suffixes import repeated_passages
 from pitchlake.llm.urls import SiteRule, judge_urls
 from pitchlake.workspace import Scratch
 
@@ -112,3 +114,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by which site rule."""
     return judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.98 or more."""
+    return near_duplicate_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another."""
+    return repeated_passages(_table(spark, tables_dir, "documents"), passage_words=50)
