@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OFFSET = r"([+-])(\d{2}):?(\d{2})$"
+# An offset follows a time of day, so the day of a plain date is none.
+_OFFSET = r":\d{2}(?:\.\d+)?\s*([+-])(\d{2}):?(\d{2})?$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -16,13 +17,14 @@ def utc_wall_clock(text: Column) -> Column:
     means UTC already. Null or unreadable text gives null. The offset is taken
     apart by hand so the result is the same under any session time zone.
     """
+    text = F.trim(text)
     local = text.try_cast("timestamp_ntz")
     sign = F.when(F.regexp_extract(text, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.regexp_extract(text, _OFFSET, 2)
     minutes = F.regexp_extract(text, _OFFSET, 3)
     offset_minutes = F.when(
         hours == "", F.lit(0)
-    ).otherwise(sign * (hours.cast("int") * 60 + minutes.cast("int")))
+    ).otherwise(sign * (hours.cast("int") * 60 + F.when(minutes == "", 0).otherwise(minutes.cast("int"))))
     return local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
 
 

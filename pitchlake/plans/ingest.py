@@ -8,7 +8,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from pitchlake.functions.text import decimal_or_null
 from pitchlake.functions.time import utc_date, utc_wall_clock
@@ -16,22 +15,18 @@ from pitchlake.plans.staging import (
     keyed_fixture_rows, keyed_player_rows, latest_fixtures, latest_players,
 )
 from pitchlake.sources import api
-from pitchlake.sources.lake import write_raw
-from pitchlake.workspace import checkpoint_root
-from pitchlake.sources.schemas import PARTITION_COLUMNS, record_schema
+from pitchlake.sources.lake import entity_path, write_raw
+from pitchlake.workspace import checkpoint_root, path_exists
+from pitchlake.sources.schemas import PARTITION_COLUMNS
 
 ENTITIES = ("fixtures", "players", "standings")
 
-# The rotation config is broadcast only while it is this small (it was counted).
-BROADCAST_LEAGUES_MAX = 10_000
-
 
 def rotation_plan(tracked_leagues: DataFrame, first_day, last_day) -> DataFrame:
     """The league each entity's daily fetch takes on every day of a period.
 
     A day takes the tracked league whose slot equals its day of year
-    (1 for January 1) modulo the number of tracked leagues. The config is
-    counted first and broadcast to the calendar only when small.
+    (1 for January 1) modulo the number of tracked leagues.
     """
     n = tracked_leagues.count()
     if n == 0:
@@ -40,8 +35,6 @@ def rotation_plan(tracked_leagues: DataFrame, first_day, last_day) -> DataFrame:
         F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("plan_date")
     )
     slots = tracked_leagues.select("slot", "league_id")
-    if n <= BROADCAST_LEAGUES_MAX:
-        slots = F.broadcast(slots)
     plan = days.join(slots, F.pmod(F.dayofyear("plan_date"), F.lit(n)) == F.col("slot"))
     return plan.select(
         "plan_date", F.explode(F.array(*[F.lit(e) for e in ENTITIES])).alias("entity"), "league_id"
@@ -90,7 +83,7 @@ def player_elements(responses: DataFrame) -> DataFrame:
         "request_id", F.col("position").cast("int").alias("position"), "season", "league_id",
         "page", "ingestion_date",
         _v("$.player.id", "bigint").alias("player_id"),
-        F.coalesce(F.size(_v("$.statistics", "array<variant>")), F.lit(0)).cast("int").alias("stat_entries"),
+        F.coalesce(F.array_size(_v("$.statistics", "array<variant>")), F.lit(0)).cast("int").alias("stat_entries"),
     )
 
 
@@ -100,43 +93,22 @@ def standing_elements(responses: DataFrame) -> DataFrame:
     groups = _v("$.league.standings", "array<array<variant>>")
     entries = F.aggregate(
         F.coalesce(groups, F.array().cast("array<array<variant>>")), F.lit(0),
-        lambda acc, g: acc + F.coalesce(F.size(g), F.lit(0)),
+        lambda acc, g: acc + F.coalesce(F.array_size(g), F.lit(0)),
     )
     return el.select(
         "request_id", F.col("position").cast("int").alias("position"), "season", "league_id",
         "ingestion_date",
         _v("$.league.id", "bigint").alias("payload_league_id"),
-        F.coalesce(F.size(_v("$.league.standings", "array<variant>")), F.lit(0)).cast("int").alias("groups"),
+        F.coalesce(F.array_size(_v("$.league.standings", "array<variant>")), F.lit(0)).cast("int").alias("groups"),
         entries.cast("int").alias("entries"),
     )
 
 
-def _typed(v, dtype):
-    """Rebuild a variant as a typed value field by field, so one unreadable
-    leaf gives a null leaf instead of nulling its whole parent."""
-    if isinstance(dtype, StructType):
-        return F.when(
-            v.isNotNull() & ~F.is_variant_null(v),
-            F.struct(*[
-                _typed(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
-                for f in dtype.fields
-            ]),
-        )
-    if isinstance(dtype, ArrayType):
-        arr = F.try_variant_get(v, "$", "array<variant>")
-        return F.transform(arr, lambda x: _typed(x, dtype.elementType))
-    return F.try_variant_get(v, "$", dtype.simpleString())
-
-
 def landing_records(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Accepted elements as typed raw records with their partition columns."""
-    entity = api.ENDPOINT_ENTITY[endpoint]
-    el = api.accepted_elements(responses, endpoint)
-    schema = record_schema(entity)
-    return el.select(
-        *[_typed(F.try_variant_get(F.col("e"), f"$.{f.name}", "variant"), f.dataType).alias(f.name)
-          for f in schema.fields],
-        *PARTITION_COLUMNS, "page",
+    """Accepted elements as JSON text (``value``), with every field the API sent,
+    and their partition columns."""
+    return api.accepted_elements(responses, endpoint).select(
+        F.to_json("e").alias("value"), *PARTITION_COLUMNS, "page"
     )
 
 
@@ -251,11 +223,20 @@ def daily_ingest(
     """The daily ingestion job: the day's league by rotation, every page of the
     three entities fetched from executors, answers judged and landed.
 
-    Returns the run summary (see ``daily_run_summary``). Answers are written
-    out once (checkpointed inside the fetch) before they are judged and landed.
+    Fetches whose partition is already in the lake are skipped, so a rerun
+    calls the API only for what is missing. Returns the summary of the rest
+    (see ``daily_run_summary``). Answers are written out once (checkpointed
+    inside the fetch) before they are judged and landed.
     """
-    checkpoint_root(tracked_leagues.sparkSession)
+    spark = tracked_leagues.sparkSession
+    checkpoint_root(spark)
     plan = rotation_plan(tracked_leagues, day, day)
+    folder = f"season={season}/league_id={{}}/ingestion_date={{}}"
+    open_fetches = [  # one day's plan has one row per entity
+        row for row in plan.collect()
+        if not path_exists(spark, f"{entity_path(lake_root, row.entity)}/{folder.format(row.league_id, row.plan_date)}")
+    ]
+    plan = spark.createDataFrame(open_fetches, plan.schema)
     requests = plan.select(
         F.col("entity").alias("endpoint"), "league_id", F.lit(season).cast("bigint").alias("season")
     )
@@ -287,7 +268,7 @@ def daily_run_summary(plan: DataFrame, responses: DataFrame) -> DataFrame:
     judged = api.judge(responses).select(
         F.col("endpoint").alias("entity"), "league_id", "season",
         utc_date(F.col("requested_at")).alias("plan_date"), "accepted",
-        F.coalesce(F.size(api.get(F.col("v"), "$.response", "array<variant>")), F.lit(0)).alias("n"),
+        F.coalesce(F.array_size(api.get(F.col("v"), "$.response", "array<variant>")), F.lit(0)).alias("n"),
     )
     per_fetch = judged.groupBy("plan_date", "entity", "league_id", "season").agg(
         F.count("*").alias("answers"),

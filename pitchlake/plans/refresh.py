@@ -106,7 +106,8 @@ def refresh(
     are rebuilt. A player snapshot run at ``as_of`` always reads the whole
     player staging table. Written tables stay even when the gate blocks.
     """
-    prev_run = None if full_refresh else current_run(spark, warehouse)
+    last_run = current_run(spark, warehouse)
+    prev_run = None if full_refresh else last_run
     run_id = f"{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
     run_dir = warehouse.rstrip("/") + "/runs/" + run_id
 
@@ -132,7 +133,6 @@ def refresh(
             marts.fct_player_season_stats(stg_p_all, None, out["dim_teams"]),
             run_dir, "fct_player_season_stats",
         )
-        history = None
     else:
         marks = {t: mark_value(prev(t)) for t in marts.INCREMENTAL_TABLES}
         cut = {t: lookback_cutoff(m, LOOKBACK_DAYS) for t, m in marks.items()}
@@ -171,7 +171,6 @@ def refresh(
             "fct_player_season_stats",
             marts.fct_player_season_stats(p_s, out["dim_players"], out["dim_teams"]),
         )
-        history = prev("players_snapshot")
     out["bridge_team_league"] = _write(
         marts.bridge_team_league(stg_s_all, out["dim_teams"], out["dim_leagues"]),
         run_dir, "bridge_team_league",
@@ -180,6 +179,8 @@ def refresh(
         marts.fct_transfers(out["fct_player_season_stats"], out["dim_players"], out["dim_teams"]),
         run_dir, "fct_transfers",
     )
+    # Past versions cannot be rebuilt from current data: a full refresh keeps them too.
+    history = None if last_run is None else spark.read.parquet(_table_path(last_run, "players_snapshot"))
     out["players_snapshot"] = _write(
         snapshot.snapshot_run(history, stg_p_all, as_of), run_dir, "players_snapshot"
     )

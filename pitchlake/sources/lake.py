@@ -9,20 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pitchlake.sources.schemas import FEED_TABLES, PARTITION_COLUMNS, record_columns, record_schema
 
-_PARTITION_FIELDS = [
-    StructField("season", LongType()),
-    StructField("league_id", LongType()),
-    StructField("ingestion_date", DateType()),
-]
-
-
 def entity_path(root: str, entity: str) -> str:
     return os.path.join(root, entity)
 
@@ -34,67 +28,86 @@ def read_raw(
     layout: str = "array",
     since: dt.date | str | None = None,
 ) -> DataFrame:
-    """Read every landed JSON file of an entity with its declared schema.
+    """Read every landed JSON file of an entity in its declared record shape.
 
     ``layout`` is required knowledge, not a guess: ``"array"`` files hold one
-    JSON array each (read with ``multiLine``; not splittable), ``"lines"``
-    files hold one record per line (splittable, preferred for large lakes).
-    Reading a layout the wrong way fails silently, so one entity folder must
-    hold one layout. ``since`` keeps load dates on or after it, which prunes
-    folders before any file is opened. Parsing is ``FAILFAST`` so a malformed
-    file stops the job instead of turning into null rows.
+    JSON array each (read whole; not splittable), ``"lines"`` files hold one
+    record per line (splittable, preferred for large lakes). ``since`` keeps
+    load dates on or after it, which prunes folders before any file is opened.
+    Quoted numbers are numbers, an unreadable value is null, fields that are
+    not declared are skipped, and text that is not JSON stops the job.
     """
-    if layout not in ("array", "lines"):
-        raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
-    schema = StructType(list(record_schema(entity).fields) + _PARTITION_FIELDS)
-    path = entity_path(root, entity)
-    df = (
-        spark.read.schema(schema)
-        .option("multiLine", layout == "array")
-        .option("mode", "FAILFAST")
-        .option("basePath", path)
-        .json(path)
-    )
+    df = _records(spark, root, entity, layout, F.parse_json)
     if since is not None:
         df = df.where(F.col("ingestion_date") >= F.lit(since).cast("date"))
-    return df.select(*record_columns(entity), *PARTITION_COLUMNS)
+    return df.select(*typed_record(F.col("e"), entity), *PARTITION_COLUMNS)
 
 
 def read_raw_variant(spark: SparkSession, root: str, entity: str, layout: str = "array") -> DataFrame:
     """Read an entity's landed files without a schema: one variant ``e`` per record.
 
-    ``"array"`` files are read whole and their root array is exploded;
-    ``"lines"`` files give one record per line. Text that is not JSON gives
-    a null record instead of failing the scan. Partition columns come from the
-    folder names, so drifting payloads can still be staged by path (see
+    Text that is not JSON gives a null record (no record for an ``"array"``
+    file) instead of failing the scan. Partition columns come from the folder
+    names, so drifting payloads can still be staged by path (see
     ``plans.ingest``) and pruned by load date.
     """
+    return _records(spark, root, entity, layout, F.try_parse_json)
+
+
+def _records(spark: SparkSession, root: str, entity: str, layout: str, parse: Callable[[Column], Column]) -> DataFrame:
     if layout not in ("array", "lines"):
         raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
     path = entity_path(root, entity)
-    text = spark.read.option("wholetext", layout == "array").option("basePath", path).text(path)
+    text = spark.read.option("basePath", path).text(path, wholetext=layout == "array")
     parts = [F.col(c).cast(t) for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))]
-    parsed = text.select(F.try_parse_json("value").alias("doc"), *parts)
+    parsed = text.where(F.trim("value") != "").select(parse(F.col("value")).alias("e"), *parts)
     if layout == "lines":
-        return parsed.select(F.col("doc").alias("e"), *PARTITION_COLUMNS)
-    elements = F.explode(F.try_variant_get(F.col("doc"), "$", "array<variant>"))
-    return parsed.select(elements.alias("e"), *PARTITION_COLUMNS)
+        return parsed
+    return parsed.select(F.explode(F.try_variant_get("e", "$", "array<variant>")).alias("e"), *PARTITION_COLUMNS)
+
+
+def typed_record(record: Column, entity: str) -> list[Column]:
+    """The declared fields of a variant record, each with its declared type."""
+    return [
+        _typed(F.try_variant_get(record, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
+        for f in record_schema(entity).fields
+    ]
+
+
+def _typed(v: Column, dtype: DataType) -> Column:
+    """Rebuild a variant as a typed value field by field, so one unreadable
+    leaf gives a null leaf instead of nulling its whole parent."""
+    if isinstance(dtype, StructType):
+        return F.when(
+            v.isNotNull() & ~F.is_variant_null(v),
+            F.struct(*[
+                _typed(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
+                for f in dtype.fields
+            ]),
+        )
+    if isinstance(dtype, ArrayType):
+        return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda x: _typed(x, dtype.elementType))
+    return F.try_variant_get(v, "$", dtype.simpleString())
 
 
 def write_raw(df: DataFrame, root: str, entity: str) -> None:
-    """Land records under season/league/date folders as JSON Lines.
+    """Land records under season/league/date folders, one JSON text a line.
 
-    Dynamic partition overwrite: a rerun for the same day replaces exactly the
-    partitions present in ``df`` and leaves every other one alone; an empty
-    frame therefore changes nothing. Write errors raise.
+    ``df`` has each record's text as ``value``, which is written unchanged, or
+    else the declared record columns. Dynamic partition overwrite: a rerun for
+    the same day replaces exactly the partitions present in ``df`` and leaves
+    every other one alone; an empty frame therefore changes nothing. Large
+    partitions are spread over several files. Write errors raise.
     """
+    if "value" not in df.columns:
+        df = df.select(F.to_json(F.struct(*record_columns(entity))).alias("value"), *PARTITION_COLUMNS)
     (
-        df.select(*record_columns(entity), *PARTITION_COLUMNS)
-        .repartition(*PARTITION_COLUMNS)
+        df.select("value", *PARTITION_COLUMNS)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .json(entity_path(root, entity))
+        .text(entity_path(root, entity))
     )
 
 

@@ -106,3 +106,15 @@ def test_scd2_replay_equals_daily_runs(spark):
         history = scd2_merge(history, latest, "player_id", ["nationality"], day)
     cols = ("player_id", "valid_from", "valid_to", "nationality", "age")
     assert rows(replayed, *cols) == rows(history, *cols)
+
+
+def test_last_run_of_a_day_counts(spark):
+    """A second run on one day replaces what the first opened and closed."""
+    source = lambda rows: spark.createDataFrame(rows, "player_id long, nationality string")
+    run = lambda history, rows, day: scd2_merge(history, source(rows), "player_id", ["nationality"], D(2024, 1, day))
+    first = run(None, [(1, "A"), (2, "B")], 1)
+    wrong = run(first, [(1, "X"), (3, "C")], 2)
+    right = run(wrong, [(1, "A"), (2, "Y")], 2)
+    got = sorted((r.player_id, r.nationality, r.valid_from, r.valid_to) for r in right.where("valid_to is null").collect())
+    assert got == [(1, "A", D(2024, 1, 1), None), (2, "Y", D(2024, 1, 2), None)]
+    assert right.count() == 3 and right.select("scd_id").distinct().count() == 3

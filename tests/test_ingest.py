@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from pitchlake.plans import ingest
 from pitchlake.plans.staging import stage_fixtures
 from pitchlake.sources import api
-from pitchlake.sources.lake import read_raw
+from pitchlake.sources.lake import read_raw, read_raw_variant
+from pitchlake.streaming.responses import RESPONSE_SCHEMA
 
 
 def fixture_element(fid, home, away):
@@ -54,8 +56,14 @@ def test_daily_ingest_fetches_retries_pages_and_lands(spark, scratch, monkeypatc
     day = dt.date(2024, 1, 5)  # day of year 5: slot 0, league 39
     lake = f"file://{scratch}/lake"
     noon = dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc).timestamp()
-    run = ingest.daily_ingest(tracked, day, 2023, FakeApi(), lake, clock=lambda: noon)
-    summary = {r.entity: r for r in run.collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # dates are UTC in any session
+    try:
+        run = ingest.daily_ingest(tracked, day, 2023, FakeApi(), lake, clock=lambda: noon + 11 * 3600)
+        summary = {r.entity: r for r in run.collect()}
+        again = ingest.daily_ingest(tracked, day, 2023, FakeApi(), lake, clock=lambda: noon)
+        assert [r.entity for r in again.collect()] == ["standings"]  # the others have landed
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert summary["fixtures"].accepted == 1 and summary["fixtures"].records == 2 and summary["fixtures"].landed
     assert summary["players"].rejected == 1 and summary["players"].accepted == 2
     assert summary["players"].landed
@@ -113,3 +121,31 @@ def test_typed_and_variant_lake_scans_stage_alike(spark, odd_dir, scratch):
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, untyped.collect()))
     from_table = stage_fixtures(read_feed(spark, odd_dir, "fixtures"))
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_landed_records_keep_undeclared_fields(spark, scratch):
+    """A made-up answer with a field that no schema declares and a quoted number."""
+    body = {"errors": [], "response": [{"fixture": {"id": "7", "weather": {"wind": 3.5}}, "league": {"id": 1}}]}
+    answers = spark.createDataFrame(
+        [(1, "fixtures", 1, 2023, 1, 1, dt.datetime(2024, 1, 5, 12), 200, 5, json.dumps(body))], RESPONSE_SCHEMA
+    )
+    lake = f"file://{scratch}/lake"
+    ingest.land(answers, lake, "fixtures")
+    landed = spark.read.text(f"{lake}/fixtures").select("value").collect()
+    assert [json.loads(r.value) for r in landed] == body["response"]
+    assert [r.fixture.id for r in read_raw(spark, lake, "fixtures", layout="lines").collect()] == [7]
+
+
+def test_pretty_printed_arrays_read_alike_on_both_paths(spark, scratch):
+    """Made-up records in one indented array, as a person would save them."""
+    folder = os.path.join(scratch, "fixtures", "season=2023", "league_id=1", "ingestion_date=2024-01-05")
+    os.makedirs(folder)
+    records = [{"fixture": {"id": k, "date": f"2024-01-0{k}T19:00:00+02"}, "goals": {"home": str(k)}} for k in (1, 2)]
+    with open(os.path.join(folder, "data.json"), "w") as file:
+        json.dump(records, file, indent=2)
+    typed = stage_fixtures(read_raw(spark, scratch, "fixtures")).collect()
+    untyped = ingest.stage_fixtures_from_elements(read_raw_variant(spark, scratch, "fixtures")).collect()
+    assert sorted(typed, key=str) == sorted(untyped, key=str)
+    assert {(r.fixture_id, r.home_score, r.match_date) for r in typed} == {
+        (k, k, dt.datetime(2024, 1, k, 17)) for k in (1, 2)
+    }
