@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.dedup import latest_per_key, remaining_columns
 from pitchlake.operators.merge import (
-    high_water_mark, lookback, lookback_cutoff, mark_value, merge_batches, upsert,
+    apply_changes, high_water_mark, lookback, lookback_cutoff, mark_value, merge_batches, table_changes, upsert,
 )
 from pitchlake.jobs.warehouse import star_from_tables
 from pitchlake.plans import marts, refresh, snapshot, staging
@@ -17,7 +17,7 @@ from pitchlake.plans.replay import replayed_matches
 from pitchlake.plans.staging import STG_FIXTURES_COLUMNS, fixture_rows
 from pitchlake.sources.lake import read_feed, read_feed_table
 from pitchlake.sources.schemas import PARTITION_COLUMNS, record_columns
-from pitchlake.workspace import checkpoint_root, new_work_dir
+from pitchlake.workspace import checkpoint_root, new_work_dir, stored
 
 # Checks that unplayed matches and non-listed statuses fail by design; a
 # refresh over real feeds reports them without blocking publication.
@@ -155,3 +155,20 @@ def replay_daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_feed_table(spark, tables_dir, "player_feed"),
         read_feed_table(spark, tables_dir, "standing_feed"),
     )
+
+
+def repair_match_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the daily refreshed match facts that a full refresh would change.
+
+    The repaired table is written to a new folder; the kept one stays as it
+    is, so a repair that stopped midway can simply be run again.
+    """
+    kept = stored(replay_daily_refreshes(spark, tables_dir), "kept_matches")
+    right = marts.fct_matches(staging.stage_fixtures(read_feed(spark, tables_dir, "fixtures")))
+    changes = stored(table_changes(kept, right, "fixture_key"), "match_changes")
+    stored(apply_changes(kept, changes, "fixture_key"), "repaired_matches")
+    return changes.select(
+        "fixture_key", "action", F.coalesce("new.fixture_id", "old.fixture_id").alias("fixture_id"),
+        F.col("old.match_status").alias("old_status"), F.col("new.match_status").alias("new_status"),
+        F.col("old.last_loaded_at").alias("old_loaded_at"), F.col("new.last_loaded_at").alias("new_loaded_at"),
+    )

@@ -38,6 +38,11 @@ def player_team_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_team_spells(read_feed(spark, tables_dir, "players"))
 
 
+def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season totals per player and team over all competitions."""
+    return players.player_season_totals(read_feed_table(spark, tables_dir, FEED_TABLES["players"]))
+
+
 def player_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_moves(players.player_team_spells(read_feed(spark, tables_dir, "players")))
 

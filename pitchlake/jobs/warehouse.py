@@ -13,15 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.plans import analyses, checks, marts, staging
 from pitchlake.sources.lake import read_feed
-from pitchlake.workspace import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a warehouse table into a new folder under the checkpoint root and
-    return it as read back (the refresh job writes into run folders instead)."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from pitchlake.workspace import stored
 
 
 def as_view(df: DataFrame, name: str) -> DataFrame:
@@ -55,9 +47,14 @@ def build_star(
     raw_fixtures: DataFrame, raw_players: DataFrame, raw_standings: DataFrame
 ) -> Star:
     """Every warehouse table of a full refresh from the three raw feeds."""
-    stg_f = staging.stage_fixtures(raw_fixtures)
-    stg_p = staging.stage_players(raw_players)
-    stg_s = staging.stage_standings(raw_standings)
+    return star_from_staging(
+        staging.stage_fixtures(raw_fixtures), staging.stage_players(raw_players), staging.stage_standings(raw_standings)
+    )
+
+
+def star_from_staging(stg_fixtures: DataFrame, stg_players: DataFrame, stg_standings: DataFrame) -> Star:
+    """Every warehouse table from the three staging tables."""
+    stg_f, stg_p, stg_s = stg_fixtures, stg_players, stg_standings
     dl = marts.dim_leagues(stg_f)
     dt = marts.dim_teams(stg_f, stg_s)
     dp = marts.dim_players(stg_p)
@@ -183,7 +180,13 @@ def check_scores_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def check_fact_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_fact_relationships(star_from_tables(spark, tables_dir).tables())
+    """Fact keys without a dimension row; the checked tables are written first, each once."""
+    star = star_from_tables(spark, tables_dir)
+    staged = {name: stored(getattr(star, name), name) for name in ("stg_fixtures", "stg_players", "stg_standings")}
+    tables = star_from_staging(**staged).tables()
+    return checks.check_fact_relationships({
+        name: table if name in staged else stored(table, name) for name, table in tables.items()
+    })
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

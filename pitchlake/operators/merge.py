@@ -78,3 +78,24 @@ def merge_batches(batches: DataFrame, key: str, newer_by: str) -> DataFrame:
     shuffle, a top-1 per key) equals merging them one by one in any order.
     """
     return latest_per_key(batches, [key], newer_by)
+
+
+def table_changes(kept: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Rows at which two tables with one row per ``key`` differ.
+
+    ``action`` turns ``kept`` into ``right``: insert, delete or update; ``old``
+    and ``new`` hold the other columns of both, null where the key is absent.
+    """
+    columns = [c for c in right.columns if c != key]
+    sides = [table.select(key, F.struct(*columns).alias(name)) for table, name in ((kept, "old"), (right, "new"))]
+    return sides[0].join(sides[1], key, "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        key, F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update").alias("action"),
+        "old", "new",
+    )
+
+
+def apply_changes(kept: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``kept`` after the changes that ``table_changes`` found; applying them twice does no harm."""
+    return kept.join(changes.select(key), key, "left_anti").unionByName(
+        changes.where("new is not null").select(key, "new.*")
+    )

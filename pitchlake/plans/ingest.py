@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pitchlake.functions.text import decimal_or_null
 from pitchlake.functions.time import utc_date, utc_wall_clock
 from pitchlake.plans.staging import (
-    keyed_fixture_rows, keyed_player_rows, latest_fixtures, latest_players,
+    keyed_fixture_rows, keyed_player_rows, latest_fixtures, latest_players, stage_standings,
 )
 from pitchlake.sources import api
-from pitchlake.sources.lake import entity_path, write_raw
+from pitchlake.sources.lake import entity_path, typed_record, write_raw
 from pitchlake.workspace import checkpoint_root, path_exists
 from pitchlake.sources.schemas import PARTITION_COLUMNS
 
@@ -212,6 +212,53 @@ def stage_players_from_elements(el: DataFrame) -> DataFrame:
     return latest_players(keyed_player_rows(flat))
 
 
+def stage_standings_from_bodies(responses: DataFrame) -> DataFrame:
+    """stg_standings built straight from standings answer bodies read by path."""
+    return stage_standings_from_elements(api.accepted_elements(responses, "standings"))
+
+
+def stage_standings_from_elements(el: DataFrame) -> DataFrame:
+    """stg_standings from untyped league records (variant ``e`` plus ``ingestion_date``).
+
+    Null, empty and missing groups add no entry."""
+    return stage_standings(el.select(*typed_record(F.col("e"), "standings"), "ingestion_date"))
+
+
+def fetch_outcomes(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """What became of each fetch, given what the lake held before.
+
+    A fetch is an endpoint, league, season and day. ``landed`` has the fetches
+    found in the lake (``endpoint`` and the partition columns): they are
+    ``skipped`` without a call. The others are ``landed`` or ``empty`` when
+    page 1 and every announced page were accepted, else ``failed``.
+    """
+    fetch = ["endpoint", *PARTITION_COLUMNS]
+    asked = responses.where(F.col("endpoint").isin(*ENTITIES))
+    answers = api.judge(asked).select(
+        "endpoint", "season", "league_id", utc_date(F.col("requested_at")).alias("ingestion_date"),
+        F.lit(1).alias("calls"), (F.col("accepted") & (F.col("page") == 1)).alias("first_page"), F.lit(False).alias("pending"),
+        F.when(F.col("accepted"), F.array_size(api.get(F.col("v"), "$.response", "array<variant>"))).alias("records"),
+    )
+    pending = api.pending_pages(asked).select(
+        "endpoint", "season", "league_id", F.col("request_date").alias("ingestion_date"),
+        F.lit(0).alias("calls"), F.lit(False).alias("first_page"), F.lit(True).alias("pending"), F.lit(0).alias("records"),
+    )
+    fetches = answers.unionByName(pending).groupBy(*fetch).agg(
+        F.sum("calls").alias("calls"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        (F.max("first_page") & ~F.max("pending")).alias("complete"),
+    ).join(landed.select(*fetch, F.lit(True).alias("found")).distinct(), fetch, "left")
+    outcome = (
+        F.when(F.col("found"), "skipped")
+        .when(F.col("complete") & (F.col("records") > 0), "landed")
+        .when(F.col("complete"), "empty").otherwise("failed")
+    )
+    return fetches.withColumn("outcome", outcome).select(
+        "endpoint", "league_id", "season", "ingestion_date", "outcome",
+        F.when(F.col("outcome") == "skipped", 0).otherwise(F.col("calls")).cast("bigint").alias("calls"),
+        F.when(F.col("outcome") == "landed", F.col("records")).otherwise(0).cast("bigint").alias("records"),
+    )
+
+
 def daily_ingest(
     tracked_leagues: DataFrame,
     day,

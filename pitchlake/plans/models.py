@@ -9,83 +9,85 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.plans.ratings import ratings_at_day_start
+from pitchlake.plans.ratings import START_RATING
 from pitchlake.workspace import Scratch, checkpoint_root
 
-OUTCOMES = ("home", "draw", "away")
-
-
 FEATURES = ["elo_diff", "elo_gap", "form_diff", "attack_diff", "defence_diff"]
 
 # Prior matches a team's running averages are shrunk toward zero by.
 SHRINK_MATCHES = 5.0
 
+# Goals that every team is taken to have scored and conceded against an average one.
+PRIOR_GOALS = 0.5
 
-def team_form_before_day(matches: DataFrame) -> DataFrame:
-    """Each team's running goal averages over its matches on earlier days.
 
-    Per team and day the goals are summed, then accumulated over the team's
-    previous days only (a window ending one row back), so a match never sees
-    its own day. Averages are shrunk toward zero for teams with few matches.
+def team_strength_before_day(matches: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each team's Elo rating and goal averages before every day it plays on.
+
+    Goals are summed per team and day, then accumulated over the team's
+    earlier days only, so a match never sees its own day. Averages are shrunk
+    toward zero for teams with few matches.
     """
-    sides = matches.select(
-        F.col("home_team_id").alias("team_id"), F.to_date("match_date").alias("day"),
-        F.col("home_score").alias("gf"), F.col("away_score").alias("ga"),
-    ).unionByName(matches.select(
-        F.col("away_team_id").alias("team_id"), F.to_date("match_date").alias("day"),
-        F.col("away_score").alias("gf"), F.col("home_score").alias("ga"),
-    ))
-    daily = sides.groupBy("team_id", "day").agg(
+    day = F.to_date("match_date").alias("day")
+    sides = [
+        matches.select(
+            F.col(f"{own}_team_id").alias("team_id"), day,
+            F.col(f"{own}_score").alias("gf"), F.col(f"{other}_score").alias("ga"),
+        )
+        for own, other in (("home", "away"), ("away", "home"))
+    ]
+    goals = sides[0].unionByName(sides[1]).where("team_id is not null").groupBy("team_id", "day").agg(
         F.count("*").alias("n"), F.sum("gf").alias("gf"), F.sum("ga").alias("ga")
     )
+    rated = timeline.groupBy("team_id", day).agg(
+        F.max_by("rating_after", F.struct("match_date", "fixture_id")).alias("rating")
+    )
     before = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    n = F.coalesce(F.sum("n").over(before), F.lit(0))
-    gf = F.coalesce(F.sum("gf").over(before), F.lit(0))
-    ga = F.coalesce(F.sum("ga").over(before), F.lit(0))
-    return daily.select(
+    so_far = {c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "gf", "ga")}
+    return goals.join(rated, ["team_id", "day"], "left").select(
         "team_id", "day",
-        (gf / (n + F.lit(SHRINK_MATCHES))).alias("gf_pg"),
-        (ga / (n + F.lit(SHRINK_MATCHES))).alias("ga_pg"),
+        F.coalesce(F.last("rating", ignorenulls=True).over(before), F.lit(START_RATING)).alias("rating"),
+        (so_far["gf"] / (so_far["n"] + SHRINK_MATCHES)).alias("gf_pg"),
+        (so_far["ga"] / (so_far["n"] + SHRINK_MATCHES)).alias("ga_pg"),
     )
 
 
 def outcome_features(matches: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Per played match with a fixture id: label (0 home win, 1 draw, 2 away
-    win) and features known before kick-off: both teams' Elo ratings at the
-    start of the match day and their goal averages over earlier days."""
-    start = ratings_at_day_start(timeline)
-    home = start.where(F.col("side") == "home").select("fixture_id", F.col("day_start").alias("home_elo"))
-    away = start.where(F.col("side") == "away").select("fixture_id", F.col("day_start").alias("away_elo"))
-    form = team_form_before_day(matches)
-    hf = form.select(F.col("team_id").alias("home_team_id"), "day", F.col("gf_pg").alias("h_gf"), F.col("ga_pg").alias("h_ga"))
-    af = form.select(F.col("team_id").alias("away_team_id"), "day", F.col("gf_pg").alias("a_gf"), F.col("ga_pg").alias("a_ga"))
-    label = (
-        F.when(F.col("home_score") > F.col("away_score"), 0.0)
-        .when(F.col("home_score") == F.col("away_score"), 1.0)
-        .otherwise(2.0)
+    """Per match with a result: label (0 home win, 1 draw, 2 away win) and
+    features known before the match day.
+
+    No match is left out: an unknown team has the start rating and no form.
+    """
+    strength = team_strength_before_day(matches, timeline)
+    known = matches.withColumn("day", F.to_date("match_date"))
+    for side in ("home", "away"):
+        known = known.join(strength.select(
+            F.col("team_id").alias(f"{side}_team_id"), "day", F.col("rating").alias(f"{side}_elo"),
+            F.col("gf_pg").alias(f"{side}_gf"), F.col("ga_pg").alias(f"{side}_ga"),
+        ), [f"{side}_team_id", "day"], "left")
+    known = known.fillna(START_RATING, ["home_elo", "away_elo"]).fillna(
+        0.0, ["home_gf", "home_ga", "away_gf", "away_ga"]
     )
-    keyed = matches.where(F.col("fixture_id").isNotNull()).withColumn("day", F.to_date("match_date"))
-    feats = (
-        keyed.join(home, "fixture_id").join(away, "fixture_id")
-        .join(hf, ["home_team_id", "day"]).join(af, ["away_team_id", "day"])
-        .select(
-            "fixture_id", "match_date", label.alias("label"),
-            ((F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_diff"),
-            (F.abs(F.col("home_elo") - F.col("away_elo")) / 100.0).alias("elo_gap"),
-            ((F.col("h_gf") - F.col("h_ga")) - (F.col("a_gf") - F.col("a_ga"))).alias("form_diff"),
-            (F.col("h_gf") - F.col("a_gf")).alias("attack_diff"),
-            (F.col("a_ga") - F.col("h_ga")).alias("defence_diff"),
-        )
+    elo_diff = (F.col("home_elo") - F.col("away_elo")) / 100.0
+    return known.select(
+        "fixture_id", "match_date",
+        F.when(F.col("home_score") > F.col("away_score"), 0.0)
+        .when(F.col("home_score") == F.col("away_score"), 1.0).otherwise(2.0).alias("label"),
+        elo_diff.alias("elo_diff"), F.abs(elo_diff).alias("elo_gap"),
+        ((F.col("home_gf") - F.col("home_ga")) - (F.col("away_gf") - F.col("away_ga"))).alias("form_diff"),
+        (F.col("home_gf") - F.col("away_gf")).alias("attack_diff"),
+        (F.col("away_ga") - F.col("home_ga")).alias("defence_diff"),
     )
-    return feats
 
 
 # Candidate (features, regularization) pairs; the fit keeps the one with the
-# lowest log-loss on the latest fifth of the training period.
+# lowest log-loss on the latest fifth of the training period. The first is held
+# so close to zero that it predicts the class shares of the training set.
 CANDIDATES = (
+    (("elo_diff",), 1000.0),
     (("elo_diff",), 0.2),
     (("form_diff",), 0.05),
     (("elo_diff", "form_diff"), 0.2),
@@ -147,76 +149,74 @@ def model_folder(spark, name: str) -> str:
     return checkpoint_root(spark).rstrip("/") + f"/pitchlake-models/{name}"
 
 
-def expected_goals_strengths(matches: DataFrame, iterations: int = 20, tolerance: float = 1e-6) -> DataFrame:
+def expected_goals_strengths(matches: DataFrame, tolerance: float = 1e-3, max_rounds: int = 200) -> DataFrame:
     """Per-team attack and defence strengths of a Poisson scoring model.
 
     Home goals ~ Poisson(gamma * attack_home / defence_away) and away goals
-    ~ Poisson(attack_away / defence_home), fitted by maximum likelihood with
-    the classic alternating updates. Matches are first summed per (home, away)
-    pairing; every update is then a per-team sum over the pairings joined with
-    the current strengths (a distributed aggregation whose result is
-    written out), and the two normalizing constants are single aggregated
-    values. Attack is normalized to a geometric mean of 1. Returns team_id,
-    matches, attack and defence as log strengths (larger is better for both)
-    and the log home advantage.
+    ~ Poisson(attack_away / defence_home), fitted by updating attack, defence
+    and the home factor gamma in turn. Each team also has ``PRIOR_GOALS``
+    scored and conceded against a team of strength 1, which keeps every
+    strength finite. Rounds end once no strength moves by more than
+    ``tolerance`` (as a logarithm); after ``max_rounds`` the job fails instead
+    of returning unsettled figures. Every update is a per-team sum over the
+    pairings of teams. Returns team_id, matches, attack and defence as log
+    strengths (larger is better for both) and the log home advantage.
     """
-    spark = matches.sparkSession
-    scratch = Scratch(spark, "expected-goals")
+    scratch = Scratch(matches.sparkSession, "expected-goals")
     pairs = scratch.keep(matches.groupBy("home_team_id", "away_team_id").agg(
         F.count("*").alias("n"), F.sum("home_score").alias("hg"), F.sum("away_score").alias("ag"),
     ), "pairs")
-    sides = pairs.select(
-        F.col("home_team_id").alias("team_id"), "n", F.col("hg").alias("scored"), F.col("ag").alias("conceded")
-    ).unionByName(pairs.select(
-        F.col("away_team_id").alias("team_id"), "n", F.col("ag").alias("scored"), F.col("hg").alias("conceded")
-    ))
-    totals = scratch.keep(sides.groupBy("team_id").agg(
-        F.sum("n").alias("matches"), F.sum("scored").alias("scored"), F.sum("conceded").alias("conceded"),
-    ), "totals")
-    home_goals = float(pairs.agg(F.sum("hg")).first()[0] or 0.0)
-    att = totals.select("team_id", F.lit(1.0).alias("att"))
-    dfn = totals.select("team_id", F.lit(1.0).alias("dfn"))
-    gamma = 1.0
-
-    def side(df: DataFrame, role: str, col: str, alias: str) -> DataFrame:
-        return df.select(F.col("team_id").alias(f"{role}_team_id"), F.col(col).alias(alias))
 
-    for _ in range(iterations):
-        j = pairs.join(side(dfn, "away", "dfn", "da"), "away_team_id").join(
-            side(dfn, "home", "dfn", "dh"), "home_team_id"
-        )
-        exp_att = j.select(
-            F.col("home_team_id").alias("team_id"), (F.col("n") * F.lit(gamma) / F.col("da")).alias("e")
-        ).unionByName(
-            j.select(F.col("away_team_id").alias("team_id"), (F.col("n") / F.col("dh")).alias("e"))
-        ).groupBy("team_id").agg(F.sum("e").alias("e_att"))
-        raw = scratch.keep(totals.join(exp_att, "team_id").select(
-            "team_id", (F.greatest(F.col("scored"), F.lit(0.5)) / F.col("e_att")).alias("att")
+    def per_team(rows: DataFrame, home: dict[str, Column], away: dict[str, Column]) -> DataFrame:
+        """Sums per team over its home and away pairings."""
+        sides = [
+            rows.select(F.col(f"{side}_team_id").alias("team_id"), *[c.alias(name) for name, c in values.items()])
+            for side, values in (("home", home), ("away", away))
+        ]
+        return sides[0].unionByName(sides[1]).groupBy("team_id").agg(*[F.sum(name).alias(name) for name in home])
+
+    def with_both(column: str) -> DataFrame:
+        """Pairings with a strength of the home and of the away team."""
+        rows = pairs
+        for side in ("home", "away"):
+            rows = rows.join(state.select(
+                F.col("team_id").alias(f"{side}_team_id"), F.col(column).alias(side)
+            ), f"{side}_team_id")
+        return rows
+
+    n, hg, ag = F.col("n"), F.col("hg"), F.col("ag")
+    totals = per_team(
+        pairs, {"matches": n, "scored": hg, "conceded": ag}, {"matches": n, "scored": ag, "conceded": hg}
+    )
+    state = scratch.keep(totals.select("*", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence")), "strengths")
+    home_goals = pairs.agg(F.sum("hg")).first()[0] or 0
+    gamma = 1.0
+    for _ in range(max_rounds):
+        chances = per_team(with_both("defence"), {"chances": n * gamma / F.col("away")}, {"chances": n / F.col("home")})
+        last = state
+        state = scratch.keep(state.join(chances, "team_id").select(
+            "team_id", "matches", "scored", "conceded", "defence",
+            ((F.col("scored") + PRIOR_GOALS) / (F.col("chances") + PRIOR_GOALS)).alias("attack"),
         ), "attack")
-        geo = raw.agg(F.exp(F.avg(F.log("att")))).first()[0]
-        att = scratch.keep(raw.select("team_id", (F.col("att") / F.lit(geo)).alias("att")), "attack")
-        j2 = pairs.join(side(att, "home", "att", "ah"), "home_team_id").join(
-            side(att, "away", "att", "aa"), "away_team_id"
-        )
-        exp_def = j2.select(F.col("home_team_id").alias("team_id"), (F.col("n") * F.col("aa")).alias("e")).unionByName(
-            j2.select(F.col("away_team_id").alias("team_id"), (F.col("n") * F.lit(gamma) * F.col("ah")).alias("e"))
-        ).groupBy("team_id").agg(F.sum("e").alias("e_def"))
-        dfn = scratch.keep(totals.join(exp_def, "team_id").select(
-            "team_id", (F.col("e_def") / F.greatest(F.col("conceded"), F.lit(0.5))).alias("dfn")
-        ), "defence")
-        denom = pairs.join(side(att, "home", "att", "ah"), "home_team_id").join(
-            side(dfn, "away", "dfn", "da"), "away_team_id"
-        ).agg(F.sum(F.col("n") * F.col("ah") / F.col("da"))).first()[0]
-        new_gamma = home_goals / denom if denom else 1.0
-        converged = abs(new_gamma - gamma) < tolerance
-        gamma = new_gamma
-        if converged:
+        threats = per_team(with_both("attack"), {"threats": n * F.col("away")}, {"threats": n * gamma * F.col("home")})
+        state = scratch.keep(state.join(threats, "team_id").select(
+            "team_id", "matches", "scored", "conceded", "attack",
+            ((F.col("threats") + PRIOR_GOALS) / (F.col("conceded") + PRIOR_GOALS)).alias("defence"),
+        ), "strengths")
+        expected = with_both("attack").drop("away").join(
+            state.select(F.col("team_id").alias("away_team_id"), F.col("defence").alias("away")), "away_team_id"
+        ).agg(F.sum(n * F.col("home") / F.col("away"))).first()[0]
+        gamma = home_goals / expected if home_goals and expected else 1.0
+        moved = state.alias("new").join(last.alias("old"), "team_id").agg(F.max(F.greatest(*[
+            F.abs(F.log(F.col(f"new.{c}") / F.col(f"old.{c}"))) for c in ("attack", "defence")
+        ]))).first()[0]
+        if moved is None or moved < tolerance:
             break
-    return totals.join(att, "team_id").join(dfn, "team_id").select(
-        "team_id", "matches",
-        F.log("att").alias("attack"),
-        F.log("dfn").alias("defence"),
-        F.lit(math.log(gamma) if gamma > 0 else 0.0).alias("home_advantage"),
+    else:
+        raise RuntimeError(f"team strengths still move by {moved:.2g} after {max_rounds} rounds")
+    return state.select(
+        "team_id", "matches", F.log("attack").alias("attack"), F.log("defence").alias("defence"),
+        F.lit(math.log(gamma)).alias("home_advantage"),
     )
 
 

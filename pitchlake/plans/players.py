@@ -23,6 +23,34 @@ def player_team_spells(raw_players: DataFrame) -> DataFrame:
     )
 
 
+def player_season_totals(raw_players: DataFrame) -> DataFrame:
+    """Totals per player, team and season over all competitions.
+
+    Every load repeats the season so far, so of each competition only the
+    latest load counts, and entries repeated in it count once. ``raw_players``
+    has whole statistics entries.
+    """
+    competition = ["player_id", "team_id", "season", "league_id"]
+    entries = raw_players.select(
+        F.col("player.id").alias("player_id"), "ingestion_date", F.explode("statistics").alias("s")
+    ).select(
+        "player_id", F.col("s.team.id").alias("team_id"), F.col("s.league.season").alias("season"),
+        F.col("s.league.id").alias("league_id"), "ingestion_date", "s",
+    ).dropna(subset=competition)
+    latest = Window.partitionBy(*competition).orderBy(F.col("ingestion_date").desc_nulls_last())
+    counted = entries.withColumn("_age", F.rank().over(latest)).where("_age = 1").drop("_age").distinct()
+    return counted.groupBy("player_id", "team_id", "season").agg(
+        F.count_distinct("league_id").alias("competitions"),
+        F.sum("s.games.appearences").alias("appearances"),
+        F.sum("s.games.minutes").alias("minutes_played"),
+        F.sum("s.goals.total").alias("goals"),
+        F.sum("s.goals.assists").alias("assists"),
+        F.sum("s.cards.yellow").alias("yellow_cards"),
+        F.sum("s.cards.red").alias("red_cards"),
+        F.max("ingestion_date").alias("last_loaded_at"),
+    )
+
+
 def player_moves(spells: DataFrame) -> DataFrame:
     """Consecutive team pairs of each player in order of first sighting (then team id)."""
     w = Window.partitionBy("player_id").orderBy("first_seen", "team_id")

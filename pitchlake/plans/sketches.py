@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.sketches import heavy_hitters
+SKETCH_ITEMS = 10_000  # counters of the frequent-items sketch
 
 
 def approx_distinct_players_by_league(raw_players: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -35,10 +35,16 @@ def approx_total_goals_quantiles(
 
 
 def approx_busiest_teams(raw_fixtures: DataFrame, support: float = 0.01) -> DataFrame:
-    """Teams in at least ``support`` of all raw fixture rows (home or away), one pass."""
-    items = raw_fixtures.select(
-        F.lit(1).cast("bigint").alias("one"),
-        F.array(F.col("teams.home.id"), F.col("teams.away.id")).alias("teams"),
+    """Teams in at least ``support`` of all raw fixture rows (home or away), in one pass.
+
+    The frequent-items sketch overstates a team by less than a thousandth of
+    the rows, and never understates it.
+    """
+    most = int(2 / support)  # each row names two teams
+    sides = raw_fixtures.select(F.explode(F.array("teams.home.id", "teams.away.id")).alias("team_id"))
+    top = sides.agg(
+        F.expr(f"approx_top_k(team_id, {most + 1}, {SKETCH_ITEMS})").alias("top"), (F.count("*") / 2).alias("rows")
     )
-    found = heavy_hitters(items, "one", "teams", support=support, slack=0.001, max_per_row=2)
-    return found.select(F.col("item").alias("team_id"), F.col("estimate").alias("appearances_estimate"))
+    return top.select("rows", F.inline("top")).where(
+        F.col("item").isNotNull() & (F.col("count") >= support * F.col("rows"))
+    ).select(F.col("item").alias("team_id"), F.col("count").alias("appearances_estimate"))

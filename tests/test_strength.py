@@ -124,18 +124,51 @@ def test_elo_equals_sequential_replay(spark, small_dir, odd_dir, which):
         assert r.matches == played[t]
 
 
-def test_outcome_model_scores_every_test_match(spark, medium_dir):
-    matches = duck(medium_dir).execute(stg_sql(PLAYED)).fetchall()
-    import datetime as dt
+FINISHED = """
+SELECT fixture_id, match_date, home_score, away_score FROM stg_fixtures
+WHERE match_status IN ('FT', 'AET', 'PEN') AND home_score IS NOT NULL AND away_score IS NOT NULL AND match_date IS NOT NULL
+"""
 
-    cut = dt.datetime(2024, 7, 1)
-    # A match without a fixture id cannot be keyed, so it is not scored.
-    test_ids = {m[0] for m in matches if m[1] >= cut and m[0] is not None}
+
+def test_outcome_model_scores_every_test_match(spark, medium_dir):
+    matches = duck(medium_dir).execute(stg_sql(FINISHED)).fetchall()
+    outcome = lambda m: 0 if m[2] > m[3] else 1 if m[2] == m[3] else 2
+    test = {m[0]: outcome(m) for m in matches if m[1] >= dt_(2024, 7, 1)}
     preds = strength.match_outcome_model(spark, medium_dir).collect()
-    assert {p.fixture_id for p in preds} == test_ids
+    assert len(preds) == len(test) and {p.fixture_id for p in preds} == set(test)
     for p in preds:
         probs = (p.p_home, p.p_draw, p.p_away)
         assert all(0 <= x <= 1 for x in probs) and abs(sum(probs) - 1) < 1e-6
+    shares = Counter(outcome(m) for m in matches if m[1] < dt_(2024, 7, 1))
+    base = -sum(math.log(shares[label] / shares.total()) for label in test.values()) / len(test)
+    loss = -sum(math.log(p[1 + test[p.fixture_id]]) for p in preds) / len(test)
+    assert loss <= base + 0.01
+
+
+def test_outcome_model_beats_class_shares_where_teams_differ(spark):
+    """Made-up season in which the smaller team id always wins."""
+    import datetime as dt
+
+    from pitchlake.plans.models import fit_outcome_model, outcome_features, predict_outcomes
+    from pitchlake.plans.ratings import between_teams, elo_timeline
+
+    rows = []
+    for k in range(400):
+        home, away = 1 + k % 7, 1 + (k * 3 + k // 7) % 7
+        goals = (1, 0) if home < away else (0, 1)
+        rows.append((k, dt_(2024, 1, 1, 12) + dt.timedelta(days=k // 2), home, away, *goals))
+    rows.append((None, dt_(2024, 7, 10, 12), None, 3, 1, 1))  # an unknown team is scored too
+    matches = spark.createDataFrame(
+        rows, "fixture_id bigint, match_date timestamp_ntz, home_team_id bigint, away_team_id bigint, "
+        "home_score bigint, away_score bigint",
+    )
+    features = outcome_features(matches, elo_timeline(between_teams(matches))).checkpoint()
+    assert features.count() == len(rows)
+    model = fit_outcome_model(features, dt.date(2024, 7, 1))
+    test = {r[0]: r for r in rows if r[1] >= dt_(2024, 7, 1) and r[0] is not None}
+    preds = [p for p in predict_outcomes(model, features).collect() if p.fixture_id in test]
+    loss = -sum(math.log(p.p_home if test[p.fixture_id][4] else p.p_away) for p in preds) / len(preds)
+    assert loss < 0.6  # the class shares give about 0.69
 
 
 def test_outcome_features_use_only_earlier_days(spark):
@@ -173,3 +206,15 @@ def test_expected_goals_reproduce_scored_goals(spark, small_dir):
         gamma * math.exp(s[h].attack) / math.exp(s[a].defence) for _, _, h, a, _, _ in matches
     )
     assert expected_home == pytest.approx(sum(m[4] for m in matches), rel=1e-3)
+
+
+def test_expected_goals_of_a_pairing(spark):
+    """Made-up results of two pairs of teams: the stronger scores 3 goals a match, the weaker 1, home or away."""
+    from pitchlake.plans.models import expected_goals, expected_goals_strengths
+
+    rows = [(h, a, 3 if h % 2 else 1, 3 if a % 2 else 1) for h, a in ((1, 2), (2, 1), (3, 4), (4, 3)) for _ in range(200)]
+    matches = spark.createDataFrame(rows, "home_team_id bigint, away_team_id bigint, home_score bigint, away_score bigint")
+    strengths = expected_goals_strengths(matches)
+    got = expected_goals(strengths, spark.createDataFrame([(1, 2)], "home_team_id bigint, away_team_id bigint")).first()
+    assert got.expected_home_goals == pytest.approx(3, rel=0.02)
+    assert got.expected_away_goals == pytest.approx(1, rel=0.02)
