@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pitchlake.operators.merge import (
     apply_changes, high_water_mark, lookback, lookback_cutoff, mark_value, merge_batches, table_changes, upsert,
 )
 from pitchlake.jobs.warehouse import star_from_tables
-from pitchlake.plans import marts, refresh, snapshot, staging
+from pitchlake.plans import ingest, marts, refresh, snapshot, staging
 from pitchlake.plans.replay import replayed_matches
 from pitchlake.plans.staging import STG_FIXTURES_COLUMNS, fixture_rows
-from pitchlake.sources.lake import read_feed, read_feed_table
+from pitchlake.sources import api
+from pitchlake.sources.lake import read_feed, read_feed_table, read_raw
 from pitchlake.sources.schemas import PARTITION_COLUMNS, record_columns
 from pitchlake.workspace import checkpoint_root, new_work_dir, stored
 
@@ -46,7 +48,52 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, lambda e, since: read_feed(spark, tables_dir, e, since), warehouse, as_of,
         full_refresh=True, severities=EXPECTED_FAILURES,
     )
-    return result.counts
+    return result.tables.select("table_name", "row_count")
+
+
+def refresh_from_lake(
+    spark: SparkSession,
+    lake: str,
+    warehouse: str,
+    as_of: dt.date,
+    full_refresh: bool = False,
+    layout: str = "lines",
+    severities: Mapping[str, str] | None = None,
+) -> refresh.RefreshResult:
+    """The scheduled refresh: the landed files of ``lake`` into the tables of ``warehouse``.
+
+    An incremental run opens only fixture files whose load date lies within
+    the lookback. An entity that has not landed anything yet gives empty tables.
+    """
+    return refresh.refresh(
+        spark, lambda entity, since: read_raw(spark, lake, entity, layout, since),
+        warehouse, as_of, full_refresh, severities,
+    )
+
+
+def answers_to_warehouse(
+    spark: SparkSession, tables_dir: str, severities: Mapping[str, str] = EXPECTED_FAILURES
+) -> DataFrame:
+    """Land the recorded API answers, build the warehouse from that lake and report it.
+
+    Only complete fetches land. Rejected answers are written to a table of
+    their own. Returns each table's row count and the failures its checks
+    counted, null for a table without checks.
+    """
+    work = new_work_dir(spark, "answers")
+    responses = read_feed_table(spark, tables_dir, "api_responses")
+    api.rejected_responses(responses).write.parquet(f"{work}/rejected")
+    fetches = stored(ingest.complete_fetches(responses), "fetches")
+    ingest.land_fetches(responses, fetches, f"{work}/lake")
+    day = F.col("ingestion_date")
+    players, latest = fetches.agg(F.max(F.when(F.col("endpoint") == "players", day)), F.max(day)).first()
+    if latest is None:
+        raise ValueError("no complete fetch among the answers")
+    result = refresh_from_lake(
+        spark, f"{work}/lake", f"{work}/warehouse", players or latest, full_refresh=True, severities=severities
+    )
+    failures = result.gate.groupBy("table_name").agg(F.sum("failures").alias("check_failures"))
+    return result.tables.join(failures, "table_name", "left").select("table_name", "row_count", "check_failures")
 
 
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,6 +259,22 @@ def fetch_outcomes(responses: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def complete_fetches(responses: DataFrame) -> DataFrame:
+    """Fetches (``endpoint`` and the partition columns) with every page accepted."""
+    nothing = responses.sparkSession.createDataFrame(
+        [], "endpoint string, season bigint, league_id bigint, ingestion_date date"
+    )
+    return fetch_outcomes(responses, nothing).where(F.col("outcome").isin("landed", "empty")).select(*nothing.columns)
+
+
+def land_fetches(responses: DataFrame, fetches: DataFrame, lake_root: str) -> None:
+    """Write the accepted records of the given fetches into the raw lake, each fetch whole."""
+    for endpoint, entity in api.ENDPOINT_ENTITY.items():
+        wanted = fetches.where(F.col("endpoint") == endpoint).select(*PARTITION_COLUMNS)
+        records = landing_records(responses, endpoint)
+        write_raw(records.join(wanted, list(PARTITION_COLUMNS), "left_semi"), lake_root, entity)
+
+
 def daily_ingest(
     tracked_leagues: DataFrame,
     day,

@@ -40,18 +40,22 @@ _PUBLISHED_SCHEMA = StructType([
     StructField("published_at", TimestampType()),
 ])
 
-COUNTS_SCHEMA = StructType([
+REPORT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("row_count", LongType()),
+    StructField("high_water_mark", DateType()),
 ])
 
 
 @dataclass
 class RefreshResult:
+    """What a run wrote: ``tables`` has each table's row count and newest load
+    date (null where a table keeps none), ``gate`` the outcome of each check."""
+
     run_id: str
     run_dir: str
     published: bool
-    counts: DataFrame
+    tables: DataFrame
     gate: DataFrame
 
 
@@ -89,6 +93,11 @@ def _write(df: DataFrame, run_dir: str, table: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _report(name: str, table: DataFrame) -> tuple:
+    mark = F.max("last_loaded_at") if "last_loaded_at" in table.columns else F.lit(None)
+    return (name, *table.agg(F.count("*"), mark).first())
+
+
 def refresh(
     spark: SparkSession,
     read_feed: FeedReader,
@@ -137,9 +146,11 @@ def refresh(
         marks = {t: mark_value(prev(t)) for t in marts.INCREMENTAL_TABLES}
         cut = {t: lookback_cutoff(m, LOOKBACK_DAYS) for t, m in marks.items()}
         since = min(cut.values())
-        raw_f = read_feed("fixtures", since)
-        raw_p = read_feed("players", since)
-        raw_s = read_feed("standings", since)
+        # Several tables take their own part of a slice: read and parse it once.
+        raw_f, raw_p, raw_s = (
+            _write(read_feed(entity, since), run_dir, f"staging/new_{entity}")
+            for entity in ("fixtures", "players", "standings")
+        )
 
         def sliced(raw: DataFrame, table: str) -> DataFrame:
             return raw.where(F.col("ingestion_date") >= F.lit(cut[table]))
@@ -192,7 +203,5 @@ def refresh(
             [(run_id, as_of, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _PUBLISHED_SCHEMA,
         ).write.mode("append").parquet(_published_path(warehouse))
-    counts = spark.createDataFrame(
-        [(t, out[t].count()) for t in BUILT_TABLES], COUNTS_SCHEMA
-    )
-    return RefreshResult(run_id, run_dir, published, counts, spark.createDataFrame(gate_rows, checks.GATE_SCHEMA))
+    report = spark.createDataFrame([_report(t, out[t]) for t in BUILT_TABLES], REPORT_SCHEMA)
+    return RefreshResult(run_id, run_dir, published, report, spark.createDataFrame(gate_rows, checks.GATE_SCHEMA))

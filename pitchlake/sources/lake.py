@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pitchlake.sources.schemas import FEED_TABLES, PARTITION_COLUMNS, record_columns, record_schema
+from pitchlake.workspace import list_subdirs, path_exists
+
+_NO_RECORDS = "value string, season bigint, league_id bigint, ingestion_date date"
+
 
 def entity_path(root: str, entity: str) -> str:
     return os.path.join(root, entity)
@@ -35,7 +39,8 @@ def read_raw(
     record per line (splittable, preferred for large lakes). ``since`` keeps
     load dates on or after it, which prunes folders before any file is opened.
     Quoted numbers are numbers, an unreadable value is null, fields that are
-    not declared are skipped, and text that is not JSON stops the job.
+    not declared are skipped, and text that is not JSON stops the job. An
+    entity without a folder in an existing lake has no records yet.
     """
     df = _records(spark, root, entity, layout, F.parse_json)
     if since is not None:
@@ -58,6 +63,8 @@ def _records(spark: SparkSession, root: str, entity: str, layout: str, parse: Ca
     if layout not in ("array", "lines"):
         raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
     path = entity_path(root, entity)
+    if path_exists(spark, root) and not list_subdirs(spark, path):
+        return spark.createDataFrame([], _NO_RECORDS).select(parse(F.col("value")).alias("e"), *PARTITION_COLUMNS)
     text = spark.read.option("basePath", path).text(path, wholetext=layout == "array")
     parts = [F.col(c).cast(t) for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))]
     parsed = text.where(F.trim("value") != "").select(parse(F.col("value")).alias("e"), *parts)
