@@ -55,6 +55,11 @@ def player_rating_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_rating_leaders(staging.stage_players(read_feed(spark, tables_dir, "players")))
 
 
+def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five players of the same position whose performance is closest to each player's."""
+    return players.similar_players(marts.dim_players(staging.stage_players(read_feed(spark, tables_dir, "players"))))
+
+
 def orphan_team_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg_f = staging.stage_fixtures(read_feed(spark, tables_dir, "fixtures"))
     stg_s = staging.stage_standings(read_feed(spark, tables_dir, "standings"))

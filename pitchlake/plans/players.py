@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.operators.nearest import nearest_points
+from pitchlake.workspace import Scratch
+
 
 def player_team_spells(raw_players: DataFrame) -> DataFrame:
     """Per player and team: first and last sighting, loads, seasons and competitions."""
@@ -104,3 +107,39 @@ def orphan_team_ids(stg_players: DataFrame, dim_teams: DataFrame) -> DataFrame:
     )
     known = dim_teams.select("team_id").where(F.col("team_id").isNotNull())
     return per_team.join(known, "team_id", "left_anti")
+
+
+def similar_players(dim_players: DataFrame, k: int = 5, min_minutes: int = 900) -> DataFrame:
+    """The ``k`` players of the same position with the closest performance to each player's.
+
+    Performance is goals, assists and yellow cards per 90 minutes and the
+    rating, each in standard deviations of the position. Players with equal
+    figures are compared as one, so any number of them costs one comparison.
+    """
+    per_90 = [(F.coalesce(c, F.lit(0)) * 90 / F.col("minutes_played")).alias(c) for c in ("goals", "assists", "yellow_cards")]
+    measures = ["goals", "assists", "yellow_cards", "rating"]
+    known = dim_players.dropna(subset=["player_id", "position", "rating"]).where(
+        F.col("minutes_played") >= min_minutes
+    ).select("player_id", F.col("position").alias("space"), *per_90, F.col("rating").cast("double").alias("rating"))
+    spread = known.groupBy("space").agg(*[F.stddev_pop(c).alias(f"{c}_spread") for c in measures])
+    scaled = [F.when(F.col(f"{c}_spread") > 0, F.col(c) / F.col(f"{c}_spread")).otherwise(0.0) for c in measures]
+    scratch = Scratch(dim_players.sparkSession, "similar")
+    players = scratch.keep(known.join(spread, "space").select("player_id", "space", F.array(*scaled).alias("point")), "players")
+    alike = Window.partitionBy("space", "point").orderBy("player_id")
+    # A player needs k others, so k + 1 of those with equal figures are enough.
+    groups = scratch.keep(
+        players.withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k + 1)
+        .groupBy("space", "point").agg(F.min("player_id").alias("id"), F.collect_list("player_id").alias("members")), "groups",
+    )
+    near = nearest_points(groups, k).select("id", F.explode("near").alias("n")).select("id", "n.distance", F.col("n.id").alias("other"))
+    near = near.unionByName(groups.select("id", F.lit(0.0).alias("distance"), F.col("id").alias("other")))
+    candidates = near.join(groups.select(F.col("id").alias("other"), "members"), "other").select(
+        "id", F.transform("members", lambda m: F.struct("distance", m.alias("player_id"))).alias("found")
+    ).groupBy("id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
+    others = F.slice(F.filter("found", lambda c: c["player_id"] != F.col("player_id")), 1, k)
+    return players.join(groups.select("space", "point", "id"), ["space", "point"]).join(candidates, "id").select(
+        "player_id", F.posexplode(others).alias("rank", "other")
+    ).select(
+        "player_id", (F.col("rank") + 1).cast("int").alias("rank"),
+        F.col("other.player_id").alias("similar_player_id"), "other.distance",
+    )
