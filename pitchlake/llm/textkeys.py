@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# ASCII characters that belong to no word.
+NO_WORD = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def text_key(text_col: str = "text") -> list[Column]:
@@ -16,11 +18,8 @@ def text_key(text_col: str = "text") -> list[Column]:
 def ascii_words(text_col: str = "text") -> Column:
     """The words of a text: runs of digits, letters and non-ASCII characters, A-Z lower-cased.
 
-    Null for a null text. ``lower`` is much faster than ``translate`` but also
-    changes other letters, so it only serves texts that are all ASCII.
+    Null for a null text. Turning all else into blanks and splitting there is
+    several times faster than matching words by a regular expression.
     """
-    text = F.col(text_col)
-    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, UPPER, LOWER)
-    )
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    blanked = F.translate(text_col, UPPER + NO_WORD, LOWER + " " * len(NO_WORD))
+    return F.array_remove(F.split(blanked, " "), "")
