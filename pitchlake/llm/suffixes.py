@@ -1,10 +1,10 @@
 """Passages that repeat across documents, by a sparse suffix array.
 
 Of all suffixes (the text from one word on), only those at minimiser positions
-are kept: places chosen by the words around them, so that a passage brings the
-same places into every document. The kept suffixes are sorted by their first
-words and neighbours compared. Where they agree, the match is extended to the
-left and right on the texts themselves.
+are looked at first: places chosen by the words around them, so that a passage
+brings the same places into every document. Around those whose first words
+another document has too, every suffix is grouped with those that agree with it
+for a whole passage. Suffixes in a row that agree with one text make a stretch.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
@@ -22,7 +21,6 @@ from pitchlake.llm.arrowtext import LOWER, WHITE_SPACE, find_words, text_slices,
 from pitchlake.workspace import Scratch
 
 GRAM = 8            # words whose hash decides where a minimiser lies
-ROWS_PER_SORT = 5_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -46,20 +44,17 @@ class _RunHashes:
 
 
 def kept_suffixes(docs: DataFrame, passage_words: int) -> DataFrame:
-    """Suffixes at minimiser positions: ``doc_id``, ``at`` (word), ``prefix`` and its surroundings.
+    """Suffixes at minimiser positions: ``doc_id``, ``version``, ``at`` (word) and ``prefix``.
 
     A passage of ``passage_words`` words contains at least one of them with the
-    whole prefix (``prefix_words``). ``around`` stands for the prefix with a
-    window of words on both sides; ``first_word``, ``first_byte`` and
-    ``last_byte`` say where that is.
+    whole prefix (``prefix_words``), at the same place in every document.
     """
     window = window_words(passage_words)
     size = prefix_words(passage_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "at", "prefix", "around", "first_word", "first_byte", "last_byte"]
         for batch in batches:
-            for piece in text_slices(batch.column(1)):
+            for piece in text_slices(batch.column(2)):
                 words = find_words(piece, ~WHITE_SPACE)
                 n = len(words.starts)
                 if n < size:
@@ -75,21 +70,14 @@ def kept_suffixes(docs: DataFrame, passage_words: int) -> DataFrame:
                 begins = begins[:len(least)]
                 at = np.unique((begins + least)[begins + window + GRAM - 1 <= end[:len(least)]])
                 at = at[at + size <= end[at]]
-                first = np.maximum(at - window, words.bounds[row[at]])
-                last = np.minimum(at + size + window, end[at]) - 1
-                text_begin = piece.offsets[row[at]]
+                source = pa.array(piece.first + row[at])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(piece.first + row[at])),
-                    pa.array((at - words.bounds[row[at]]).astype(np.int32)), pa.array(hashes.between(at, at + size).view(np.int64)),
-                    pa.array(hashes.between(first, last + 1).view(np.int64)),
-                    pa.array((first - words.bounds[row[at]]).astype(np.int32)),
-                    pa.array((words.starts[first] - text_begin).astype(np.int32)),
-                    pa.array((words.ends[last] - text_begin).astype(np.int32)),
-                ], names)
-
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, at int, prefix long, around long, first_word int, first_byte int, last_byte int"
-    )
+                    batch.column(0).take(source), batch.column(1).take(source),
+                    pa.array((at - words.bounds[row[at]]).astype(np.int32)),
+                    pa.array(hashes.between(at, at + size).view(np.int64)),
+                ], ["doc_id", "version", "at", "prefix"])
+
+    return docs.select("doc_id", "version", "text").mapInArrow(run, "doc_id long, version long, at int, prefix long")
 
 
 def window_words(passage_words: int) -> int:
@@ -102,87 +90,86 @@ def prefix_words(passage_words: int) -> int:
     return passage_words - window_words(passage_words) + 1
 
 
-def neighbour_matches(suffixes: DataFrame) -> DataFrame:
-    """Stretches of a document that run along a neighbour in suffix order.
+def candidate_passages(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Every run of ``passage_words`` words that has one of the text's ``marks`` as its minimiser.
 
-    Suffixes with one prefix are sorted by their surroundings, so that those
-    that agree beyond the prefix are neighbours, and each is matched with one
-    neighbour, the one that agrees further. A frequent prefix is split into
-    groups of about ``ROWS_PER_SORT``, the same for all suffixes of a document.
-    Matches with the same document at the same distance make one stretch.
+    Returns ``doc_id``, ``at`` (first word), ``passage`` (hash of the words) and
+    ``first``: whether the text has the same words nowhere before.
     """
-    groups = suffixes.groupBy("prefix").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
-    ).where("low < high").select("prefix", "n")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / ROWS_PER_SORT)).alias("part")
-    order = Window.partitionBy("prefix", "part").orderBy("around", "doc_id", "at")
-    own = F.struct("doc_id", "at", "around", "first_word", "first_byte", "last_byte")
-    before, after = F.lag(own).over(order), F.lead(own).over(order)
-    elsewhere = lambda row: row["doc_id"] != F.col("doc_id")
-    agrees = lambda row: elsewhere(row) & (row["around"] == F.col("around"))
-    other = F.when(agrees(before), before).when(agrees(after), after).when(elsewhere(before), before).when(
-        elsewhere(after), after
-    )
-    ranges = lambda at: [
-        F.min(at("first_word")).alias("first_word"), F.min(at("first_byte")).alias("first_byte"),
-        F.max(at("last_byte")).alias("last_byte"),
-    ]
-    return (
-        suffixes.join(groups, "prefix").select("*", part)
-        .withColumn("other", F.coalesce(other, before, after)).where("other is not null")
-        .groupBy("doc_id", F.col("other.doc_id").alias("other_id"), (F.col("at") - F.col("other.at")).alias("distance"))
-        .agg(F.struct(*ranges(F.col)).alias("own"), F.struct(*ranges(lambda c: F.col(f"other.{c}"))).alias("other"))
-        .withColumn("match", F.xxhash64("doc_id", "other_id", "distance"))
-    )
+    window = window_words(passage_words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column(2)
+            places, bounds = marks.values.to_numpy(), marks.offsets.to_numpy()
+            for piece in text_slices(batch.column(1)):
+                words = find_words(piece, ~WHITE_SPACE)
+                hashes = _RunHashes(xxh64_of_ranges(LOWER[piece.data], words.starts, words.ends))
+                row = np.repeat(np.arange(piece.last - piece.first), np.diff(words.bounds))
+                marked = np.repeat(words.bounds[:-1], np.diff(bounds[piece.first:piece.last + 1]))
+                marked = marked + places[bounds[piece.first]:bounds[piece.last]]
+                wanted = np.zeros(len(row), bool)
+                for back in range(window):
+                    begins = marked - back
+                    wanted[begins[begins >= words.bounds[row[marked]]]] = True
+                at = np.flatnonzero(wanted)
+                at = at[at + passage_words <= words.bounds[row[at] + 1]]
+                passage = hashes.between(at, at + passage_words)
+                first = np.zeros(len(at), bool)
+                first[np.unique(passage ^ (row[at].astype(np.uint64) * np.uint64(_BASE)), return_index=True)[1]] = True
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(piece.first + row[at])),
+                    pa.array((at - words.bounds[row[at]]).astype(np.int32)),
+                    pa.array(passage.view(np.int64)), pa.array(first),
+                ], ["doc_id", "at", "passage", "first"])
+
+    return texts.select("doc_id", "text", "marks").mapInArrow(run, "doc_id long, at int, passage long, first boolean")
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = 50) -> DataFrame:
     """Passages of at least ``passage_words`` words that another document also has.
 
     Words are split at ASCII white space, A-Z lower-cased. Returns ``doc_id``,
-    ``start_word`` (from 0), ``n_words``, ``other_id`` and ``other_start``: each
-    passage as long as both texts agree. A document has a row for every passage
-    and neighbour it was matched with, so every repeated passage is found, but
-    not every pair of documents; where a third text agrees with it for some more
-    words, those words may be missing.
+    ``start_word`` (from 0), ``n_words``, ``other_id`` and ``other_start``. The
+    rows of a document cover every word that lies in such a passage, and no
+    other. Not every pair of documents has a row: of all that share a run of
+    words, each is held against the one with the smallest id, and that one
+    against the one with the largest. Where this partner changes, a new row
+    begins, which overlaps the last.
     Rows with a null id or text are left out, and rows that share an id count
-    as one document (of its texts, the one that sorts last is compared).
+    as one document (one of its texts is compared).
     """
     scratch = Scratch(docs.sparkSession, "suffixes")
-    suffixes = scratch.keep(kept_suffixes(docs, passage_words), "kept")
-    matches = scratch.keep(neighbour_matches(suffixes), "matches")
-    # Each document is read once more and cut into all the pieces asked of it.
-    wanted = matches.select("match", "doc_id", F.lit(0).alias("side"), "own.*").unionByName(
-        matches.select("match", F.col("other_id").alias("doc_id"), F.lit(1).alias("side"), "other.*")
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
     )
-    data = F.encode("text", "UTF-8")
-    pieces = wanted.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").select(
-        "match", "side", "doc_id", "first_word",
-        F.substring(data, F.col("first_byte") + 1, F.col("last_byte") - F.col("first_byte")).alias("piece"),
+    suffixes = scratch.keep(kept_suffixes(texts, passage_words), "kept")
+    repeated = suffixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    marks = (
+        suffixes.join(repeated.where("low < high").select("prefix"), "prefix")
+        .groupBy("doc_id", "version").agg(F.collect_list("at").alias("marks"))
+        .groupBy("doc_id").agg(F.max(F.struct("version", "marks")).alias("chosen")).select("doc_id", "chosen.*")
+    )
+    passages = scratch.keep(candidate_passages(texts.join(marks, ["doc_id", "version"]), passage_words), "passages")
+    # A text has each passage once among those marked first, so the places do not depend on the order of rows.
+    shared = passages.where("first").groupBy("passage").agg(
+        F.min("doc_id").alias("low"), F.min_by("at", "doc_id").alias("low_at"),
+        F.max("doc_id").alias("high"), F.max_by("at", "doc_id").alias("high_at"),
+    ).where("low < high")
+    is_low = F.col("doc_id") == F.col("low")
+    matched = passages.join(shared, "passage").select(
+        "doc_id", "at", F.when(is_low, F.col("high")).otherwise(F.col("low")).alias("other_id"),
+        (F.col("at") - F.when(is_low, F.col("high_at")).otherwise(F.col("low_at"))).alias("distance"),
+    )
+    along = Window.partitionBy("doc_id", "other_id", "distance").orderBy("at")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(along) > passage_words, F.lit(True))
+    return (
+        matched.withColumn("opens", opens.cast("int"))
+        .withColumn("stretch", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "other_id", "distance", "stretch").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        .select(
+            "doc_id", F.col("low").cast("long").alias("start_word"),
+            (F.col("high") - F.col("low") + passage_words).cast("long").alias("n_words"),
+            "other_id", (F.col("low") - F.col("distance")).cast("long").alias("other_start"),
+        )
     )
-    side = lambda k: F.max(F.when(F.col("side") == k, F.struct("doc_id", "first_word", "piece")))
-    pairs = pieces.groupBy("match").agg(side(0).alias("own"), side(1).alias("other")).join(
-        matches.select("match", "distance"), "match"
-    ).select("distance", *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("own", "other") for c in ("doc_id", "first_word", "piece")])
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lower = LOWER.tobytes()
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                own, other = (bytes(p).translate(lower).split() for p in (row.own_piece, row.other_piece))
-                # own[k] stands against other[k + shift]
-                shift = row.own_first_word - row.distance - row.other_first_word
-                begin = max(0, -shift)
-                end = min(len(own), len(other) - shift)
-                if end - begin < passage_words:
-                    continue
-                same = np.fromiter(map(bytes.__eq__, own[begin:end], other[begin + shift:end + shift]), bool, end - begin)
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
-                for a, b in edges.reshape(-1, 2).tolist():
-                    if b - a >= passage_words:
-                        start = row.own_first_word + begin + a
-                        out.append((row.own_doc_id, start, b - a, row.other_doc_id, start - row.distance))
-            yield pd.DataFrame(out, columns=["doc_id", "start_word", "n_words", "other_id", "other_start"]).astype("int64")
-
-    return pairs.mapInPandas(extend, "doc_id long, start_word long, n_words long, other_id long, other_start long")

@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-import pytest
-
 from pitchlake.llm import suffixes
 
 
@@ -21,28 +19,38 @@ def _covered(rows, size):
             for i, w in words.items()}
 
 
-@pytest.mark.parametrize("group_rows", [8, 5000])
-def test_finds_all_repeated_passages(spark, monkeypatch, group_rows):
-    monkeypatch.setattr(suffixes, "ROWS_PER_SORT", group_rows)
+def _check(spark, rows):
+    """Rows of the result are true, and cover exactly the words that a plain search finds."""
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, at int")
+    words = {i: (t or "").lower().split() for i, t in rows}
+    covered = defaultdict(set)
+    for r in suffixes.repeated_passages(docs, 50).collect():
+        assert r.doc_id != r.other_id and r.n_words >= 50
+        own = words[r.doc_id][r.start_word:r.start_word + r.n_words]
+        assert len(own) == r.n_words and own == words[r.other_id][r.other_start:r.other_start + r.n_words]
+        covered[r.doc_id].update(range(r.start_word, r.start_word + r.n_words))
+    assert covered == {i: c for i, c in _covered(rows, 50).items() if c}
+
+
+def test_finds_all_repeated_passages(spark):
     rng = random.Random(11)
     text = lambda n: " ".join("".join(rng.choices("abcdé", k=rng.randint(1, 6))) for _ in range(n))
     shared = [text(n) for n in (50, 51, 60, 200, 49)]
     rows = [(i, f"{text(rng.randint(0, 90))} {shared[i % 5]}\n{text(rng.randint(0, 90))}") for i in range(60)]
     rows += [(100 + i, rows[3][1].upper() if i % 2 else rows[3][1]) for i in range(8)]
     rows += [(200, None), (201, ""), (None, rows[3][1]), (202, "same " * 400), (203, text(3000))]
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, at int")
-    got = suffixes.repeated_passages(docs, 50).collect()
-    words = {i: (t or "").lower().split() for i, t in rows}
-    covered = defaultdict(set)
-    for r in got:
-        assert r.doc_id != r.other_id and r.n_words >= 50
-        assert words[r.doc_id][r.start_word:r.start_word + r.n_words] == words[r.other_id][r.other_start:r.other_start + r.n_words]
-        covered[r.doc_id].update(range(r.start_word, r.start_word + r.n_words))
-    want = _covered(rows, 50)
-    want = {i: c for i, c in want.items() if c}
-    assert covered.keys() == want.keys()
-    assert all(covered[i] <= want[i] for i in want)
-    assert sum(map(len, covered.values())) > 0.95 * sum(map(len, want.values()))
+    _check(spark, rows)
+
+
+def test_near_copies_and_shared_templates(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    base, template = words(400), words(40)
+    rows = [(i, " ".join(w if rng.random() > 0.05 else f"x{rng.randrange(10**6)}" for w in base)) for i in range(300)]
+    for i in range(240):
+        passage = template + words(12)
+        rows += [(1000 + 2 * i + k, " ".join(words(30) + passage + words(30))) for k in range(2)]
+    _check(spark, rows)
 
 
 def test_empty_table(spark):
