@@ -53,5 +53,13 @@ def test_near_copies_and_shared_templates(spark):
     _check(spark, rows)
 
 
+def test_pairs_behind_a_frequent_opening(spark):
+    opening = " ".join(f"o{k}" for k in range(45))
+    rows = [(i, f"{opening} " + " ".join(f"p{i % 3000}x{k}" for k in range(15))) for i in range(6000)]
+    rows += [(6000, f"{opening} often said " * 3000)]
+    rows += [(6001, f"{opening} often said {opening}")]
+    _check(spark, rows)
+
+
 def test_empty_table(spark):
     assert suffixes.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
