@@ -3,8 +3,9 @@
 Every block of text belongs to a path of tags from the root. Per path, the text
 and the punctuation per block are summed up, smoothed along the page and fused
 into one score. Running text lies under paths with high scores; menus, captions
-and notices do not. Elements that say they are not the article are left out
-first, and a path in the same ``article`` or ``main`` as the best path stays.
+and notices do not. An ``article`` or ``main`` element raises the score by the
+share of the text that it holds; a class, id or role that names something else
+lowers it. Headings and short blocks stay with the text around them.
 """
 
 from __future__ import annotations
@@ -36,17 +37,31 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset(("article", "main"))
-# Elements that never hold the article, and words in class, id or role that say the same.
-OUTSIDE = frozenset("nav footer aside form button select dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that never hold the article, and words in class, id or role that make it unlikely.
+OUTSIDE = frozenset("nav footer aside button select dialog menu".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disclaimer disqus footer masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related reply replies respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# In a name such as with-sidebar, the word tells what is beside the content, not what the element is.
+BESIDE = re.compile(r"(?<![^\s_-])(?:with|without|has|no)[_-]+[^\s_-]+")
 PUNCTUATION = re.compile(r"[.,;:!?\u3001\u3002\u061f\u00bf\u00a1]")
 OWN_SHARE = 0.7   # of a block's smoothed ratio, the rest comes from it and its neighbours alike
 KEPT_SHARE = 0.5  # of the best path's score that a path needs
+DOUBT = 0.25      # what is left of a score in an element with an outside word
+
+
+@dataclass
+class _Doubt:
+    """An element with an outside word (the first one stands for the page)."""
+
+    parent: int
+    size: int = 0
+    titled: bool = False
+    depth: int = 0
 
 
 @dataclass
@@ -55,18 +70,25 @@ class _Element:
     path: str
     outside: bool
     container: int
+    doubt: int
+    number: int
 
 
 @dataclass
 class _Block:
     text: str
+    tag: str
     path: str
     container: int
+    doubt: int  # how many doubtful elements it lies in
+    parent: int
 
 
 def _blocks(html: str) -> list[_Block]:
     """Text blocks that may belong to the article, in page order."""
-    stack = [_Element("", "", False, 0)]
+    stack = [_Element("", "", False, 0, 0, 0)]
+    doubts = [_Doubt(0)]
+    elements = 0
     blocks: list[_Block] = []
     pieces: list[str] = []
     containers = 0
@@ -75,8 +97,12 @@ def _blocks(html: str) -> list[_Block]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text and not stack[-1].outside:
-            holder = next(e for e in reversed(stack) if e.tag not in INLINE)
-            blocks.append(_Block(text, holder.path, holder.container))
+            depth = next(d for d in range(len(stack) - 1, -1, -1) if stack[d].tag not in INLINE)
+            holder = stack[depth]
+            blocks.append(_Block(
+                text, holder.tag, holder.path, holder.container, stack[-1].doubt, stack[max(depth - 1, 0)].number
+            ))
+            doubts[stack[-1].doubt].size += len(text)
 
     def close_to(depth: int) -> None:
         del stack[max(depth, 1):]
@@ -118,9 +144,16 @@ def _blocks(html: str) -> list[_Block]:
         if tag in VOID:
             continue
         parent = stack[-1]
-        words = {w for m in MARKED.finditer(token[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        words = {w for m in MARKED.finditer(token[3]) for w in re.split(r"[\s_-]+", BESIDE.sub("", (m[1] or m[2] or m[3] or "").lower()))}
         outside = parent.outside or tag in OUTSIDE or tag == "header" and not parent.container
-        outside = outside or tag not in ("html", "body") and tag not in CONTAINERS and not words.isdisjoint(OUTSIDE_WORDS)
+        doubt = parent.doubt
+        if tag == "form" or tag not in ("html", "body") and tag not in CONTAINERS and not words.isdisjoint(OUTSIDE_WORDS):
+            if tag in INLINE and not outside:
+                close_block()
+            doubts.append(_Doubt(doubt))
+            doubt = len(doubts) - 1
+        if tag == "h1" or tag in CONTAINERS:
+            doubts[doubt].titled = True
         container = parent.container
         if tag in CONTAINERS or "main" in words and not container:
             if not container:
@@ -128,38 +161,80 @@ def _blocks(html: str) -> list[_Block]:
                 container = containers
         if outside and not parent.outside and tag in INLINE:
             close_block()
-        stack.append(_Element(tag, f"{parent.path}/{tag}", outside, container))
+        elements += 1
+        stack.append(_Element(tag, f"{parent.path}/{tag}", outside, container, doubt, elements))
     if not stack[-1].outside:
         pieces.append(html[at:])
     close_block()
+    for doubt in reversed(doubts[1:]):
+        doubts[doubt.parent].size += doubt.size
+        doubts[doubt.parent].titled |= doubt.titled
+    for doubt in doubts[1:]:  # a wrapper around the title and most of the text is no reason for doubt
+        wrapper = doubt.titled and 2 * doubt.size > doubts[0].size
+        doubt.depth = doubts[doubt.parent].depth + (not wrapper)
+    for block in blocks:
+        block.doubt = doubts[block.doubt].depth
     return blocks
 
 
+def _with_surroundings(blocks: list[_Block], chosen: list[bool]) -> list[bool]:
+    """Also choose what belongs to chosen blocks: the rest of their article element, headings, and blocks in between."""
+    kept = list(chosen)
+    inside: dict[int, list[int]] = defaultdict(list)
+    for k, block in enumerate(blocks):
+        if block.container:
+            inside[block.container].append(k)
+    for places in inside.values():
+        doubt = min((blocks[k].doubt for k in places if chosen[k]), default=-1)
+        own = [k for k in places if blocks[k].doubt <= doubt]
+        if 2 * sum(len(blocks[k].text) for k in own if chosen[k]) > sum(len(blocks[k].text) for k in own):
+            for k in own:
+                kept[k] = True
+    last: dict[int, int] = {}
+    reached = 0
+    for k, block in enumerate(blocks):
+        if chosen[k]:
+            for between in range(max(last.get(block.parent, k), reached), k):
+                kept[between] |= blocks[between].doubt <= block.doubt
+            if block.parent in last:
+                reached = k
+            last[block.parent] = k
+    for k in range(len(blocks) - 2, -1, -1):
+        after = blocks[k + 1]
+        if kept[k + 1] and blocks[k].tag in HEADINGS and (blocks[k].parent, blocks[k].doubt) == (after.parent, after.doubt):
+            kept[k] = True
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one a line; empty if the page has no text."""
     blocks = _blocks(html)
     if not blocks:
         return ""
-    totals: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for block in blocks:
-        total = totals[block.path, block.container]
+    paths = [(b.path, b.container, b.doubt) for b in blocks]
+    totals: dict[tuple[str, int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    held: dict[int, int] = defaultdict(int)
+    for path, block in zip(paths, blocks):
+        total = totals[path]
         total[0] += 1
         total[1] += len(block.text)
         total[2] += len(PUNCTUATION.findall(block.text))
-    ratio = {path: math.log1p(size / n) * (1 + math.log1p(marks / n)) for path, (n, size, marks) in totals.items()}
-    along = [ratio[b.path, b.container] for b in blocks]
-    smooth: dict[tuple[str, int], float] = defaultdict(float)
-    for k, block in enumerate(blocks):
+        held[block.container] += len(block.text)
+    size = sum(held.values())
+    held[0] = 0
+    ratio = {
+        path: math.log1p(chars / n) * (1 + math.log1p(marks / n)) * DOUBT**path[2]
+        for path, (n, chars, marks) in totals.items()
+    }
+    along = [ratio[path] for path in paths]
+    score: dict[tuple[str, int, int], float] = defaultdict(float)
+    for k, path in enumerate(paths):
         near = along[max(0, k - 1):k + 2]
         mixed = OWN_SHARE * along[k] + (1 - OWN_SHARE) * sum(near) / len(near)
-        smooth[block.path, block.container] += mixed / totals[block.path, block.container][0]
-    # Text in an article or main element comes before text outside of any.
-    best = max(smooth, key=lambda path: (path[1] > 0, smooth[path], path))
-    limit = KEPT_SHARE * smooth[best]
-    return "\n".join(
-        b.text for b in blocks
-        if (b.container == best[1] if best[1] else smooth[b.path, b.container] >= limit)
-    )
+        score[path] += mixed / totals[path][0] * (1 + held[path[1]] / size)
+    limit = KEPT_SHARE * max(score.values())
+    kept = _with_surroundings(blocks, [score[path] >= limit for path in paths])
+    return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

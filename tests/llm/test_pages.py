@@ -58,6 +58,14 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"{ARTICLE.strip()}\n{ARTICLE.strip()}"
 
 
+def test_story_outside_of_a_teaser_and_sibling_articles():
+    story = "".join(f"<p>{ARTICLE * 2}</p>" for _ in range(4))
+    text = "\n".join([(ARTICLE * 2).strip()] * 4)
+    teaser = "<article><h3>Next</h3><p>Read this too.</p></article>"
+    assert main_text(f"<body><div>{story}</div>{teaser}") == text
+    assert main_text(f"<body><article>{story}</article><article>{story}</article>{teaser}") == f"{text}\n{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (1, "", "x"), (None, "<p>a &lt;b&gt;\n c", "x"), (2, "<p a='" + "<b " * 20000, "x"), (3, "<div>" * 5000 + "deep", "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
