@@ -66,6 +66,15 @@ def test_story_outside_of_a_teaser_and_sibling_articles():
     assert main_text(f"<body><article>{story}</article><article>{story}</article>{teaser}") == f"{text}\n{text}"
 
 
+def test_words_about_the_surroundings_on_a_wrapper():
+    page = f"""<body><div class="content NAME"><h2>Head</h2><p>{ARTICLE}</p><h3>Part</h3><ul><li>One</li><li>Two</li></ul>
+    <p>{ARTICLE}</p><div class="sidebar"><p>{ARTICLE}</p></div></div><div>Home</div>"""
+    for name in ("with-sidebar", "menu-open"):
+        assert main_text(page.replace("NAME", name)) == "\n".join(["Head", ARTICLE.strip(), "Part", "One", "Two", ARTICLE.strip()])
+    comments = f"<div class='comments'>{f'<p>{ARTICLE}</p>' * 9}</div>"
+    assert main_text(f"<body><div><h1>Head</h1><p>{ARTICLE}</p></div>{comments}") == f"Head\n{ARTICLE.strip()}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (1, "", "x"), (None, "<p>a &lt;b&gt;\n c", "x"), (2, "<p a='" + "<b " * 20000, "x"), (3, "<div>" * 5000 + "deep", "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
