@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrowtext import LOWER, WHITE_SPACE, find_words, text_slices, xxh64_of_ranges
@@ -166,7 +166,21 @@ def simhash_components(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``."""
-    groups = simhash_components(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``.
+
+    Rows without an id are grouped like all others, and one stays where no row
+    of the group has an id. Of repeated rows, and of rows that share an id and
+    are near-duplicates, one stays.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    groups = simhash_components(keyed.select("row_key", "text"), shingle_words, max_bits, id_col="row_key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))
+    kept = (
+        keyed.select("row_key", "doc_id").join(groups.dropDuplicates(["row_key"]), "row_key")
+        .groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    )
+    same = Window.partitionBy("row_key", "doc_id").orderBy("row_key")
+    return (
+        keyed.join(kept, "row_key", "left_semi")
+        .withColumn("copy", F.row_number().over(same)).where("copy = 1").select(docs.columns)
+    )

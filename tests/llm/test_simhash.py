@@ -85,3 +85,12 @@ def test_one_document_of_each_group_stays(spark):
     assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {
         (1, "X Y Z W", "de"), (2, "not the same at all", None)
     }
+
+
+def test_one_row_stays_of_null_and_repeated_ids(spark):
+    rows = [(None, "only here without an id"), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (5, "A b c d"),
+            (4, "another text of the same id"), (None, "twice and no id"), (None, "twice and no id")]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (None, "only here without an id"), (4, "a b c d"), (4, "another text of the same id"), (None, "twice and no id")
+    ], key=str)
