@@ -1,6 +1,7 @@
 """Toxicity by a factorization machine over hashed terms.
 
-Terms are whole words and word beginnings, present or not. Besides a weight,
+Terms are whole words, word beginnings, and characters and pairs of characters
+in scripts that may be written without spaces; each is present or not. Besides a weight,
 each term has a short vector, and two terms that occur together add the product
 of their vectors. So a pair can count for more, or less, than its two words.
 """
@@ -8,7 +9,7 @@ of their vectors. So a pair can count for more, or less, than its two words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchlake.llm.arrowtext import LOWER, WORD_BYTE, find_words, text_slices
+from pitchlake.llm.arrowtext import LOWER, WORD_BYTE, find_words, text_slices, xxh64_of_ranges
 from pitchlake.workspace import Scratch
 
 SAMPLE_ROWS = 12_288  # bound of the labelled sample
@@ -27,22 +28,47 @@ STEPS = 200
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def _blank_punctuation(data: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """``data`` in lower case, with blanks for typographic and full-width punctuation among the characters at ``wide``."""
+    lower = LOWER[data]
+    one, two, three = (data[wide + k] for k in range(3))
+    full_width = (one == 0xEF) & (two == 0xBC) & ((three < 0x90) | (three > 0x99) & (three < 0xA1))
+    marks = wide[(two == 0x80) & ((one == 0xE2) | (one == 0xE3)) | full_width]
+    for k in range(3):
+        lower[marks + k] = 32
+    return lower
+
+
 def hashed_terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For every slice: number of rows, and the distinct (row, term) pairs as two arrays.
 
-    A word gives two terms: its first eight bytes and its first four.
+    A word gives itself and, if it is longer, its first eight and first four
+    bytes. Characters of three bytes or more, as in Chinese, Japanese or Thai,
+    also give a term each, and one with the character that follows.
     """
+    shift = np.uint64(64 - HASH_BITS)
     for piece in text_slices(column):
+        wide = np.flatnonzero(piece.data >= 0xE0)
+        piece = replace(piece, data=_blank_punctuation(piece.data, wide))
         words = find_words(piece, WORD_BYTE)
         row = np.repeat(np.arange(piece.last - piece.first), np.diff(words.bounds))
-        padded = np.concatenate([LOWER[piece.data], np.zeros(8, np.uint8)])
+        sizes = words.ends - words.starts
+        padded = np.concatenate([piece.data, np.zeros(8, np.uint8)])
         first8 = np.ndarray((len(piece.data) + 1,), "<u8", padded, strides=(1,))[words.starts]
-        size = (8 * np.minimum(words.ends - words.starts, 8)).astype(np.uint64)
-        first8 = first8 & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - size))
-        first4 = first8 & np.uint64(0xFFFFFFFF)
-        shift = np.uint64(64 - HASH_BITS)
-        terms = np.concatenate([(first8 * _MIX[0]) >> shift, (first4 * _MIX[1]) >> shift]).astype(np.int64)
-        pairs = np.unique((np.concatenate([row, row]) << HASH_BITS) | terms)
+        eight, four = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 4)
+
+        wide = wide[piece.data[wide] >= 0xE0]
+        ends = wide + 3 + (piece.data[wide] >= 0xF0)
+        wide_row = np.searchsorted(piece.offsets, wide, "right") - 1
+        joined = np.flatnonzero((ends[:-1] == wide[1:]) & (wide_row[:-1] == wide_row[1:]))
+        starts = np.concatenate([words.starts, wide, wide[joined]])
+        whole = xxh64_of_ranges(piece.data, starts, np.concatenate([words.ends, ends, ends[joined + 1]]))
+
+        terms = np.concatenate([
+            whole >> shift, (first8[eight] * _MIX[0]) >> shift, ((first8[four] & np.uint64(0xFFFFFFFF)) * _MIX[1]) >> shift
+        ]).astype(np.int64)
+        rows = np.concatenate([row, wide_row, wide_row[joined], row[eight], row[four]])
+        pairs = np.unique((rows << HASH_BITS) | terms)
         yield piece.last - piece.first, pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 

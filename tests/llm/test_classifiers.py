@@ -39,6 +39,24 @@ def test_a_pair_of_words_can_matter_more_than_either(spark):
     assert sum((r.score > 0.5) == (r.label == 1) for r in scored) > 590
 
 
+def test_whole_words_and_text_without_spaces_count(spark):
+    """Made-up texts: toxic by the end of a long word, by a word in quotes, or by two characters amid others."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(900):
+        toxic = rng.random() < 0.5
+        run = lambda: "".join(rng.choices("天地人山水火木金土日月年", k=rng.randint(3, 12)))
+        text = [
+            f"plain {rng.choice(['green', 'river'])} {'understatement' if toxic else 'understanding'}",
+            f"{run()}，{run()}{'坏蛋' if toxic else '好友'}{run()}。",
+            f"calm \u201c{'dreadful' if toxic else 'splendid'}\u201d{run()}",
+        ][i % 3]
+        rows.append((i, text, int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = score_toxicity(table, fit_toxicity(table.where("doc_id < 600"))).where("doc_id >= 600").collect()
+    assert sum((r.score > 0.5) == (r.label == 1) for r in scored) > 290
+
+
 @pytest.mark.parametrize("fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_odd_tables(spark, fit, score):
     docs = spark.createDataFrame(
