@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm import bpe, decontaminate, quality, simhash, toxicity
 from pitchlake.llm.embeddings import near_duplicate_embeddings
+from pitchlake.llm.fillmiddle import fill_in_middle, restored_text
 from pitchlake.llm.html import extract_text
 from pitchlake.llm.labelled import held_out, training_sample
 from pitchlake.llm.lines import LineIndex, line_keys
+from pitchlake.llm.neighbours import nearest_neighbours
 from pitchlake.llm.suffixes import repeated_passages
 from pitchlake.llm.urls import SiteRule, judge_urls
 from pitchlake.workspace import Scratch
@@ -124,3 +126,17 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with another."""
     return repeated_passages(_table(spark, tables_dir, "documents"), passage_words=50)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def fill_in_middle_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document was rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"), seed=42)
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
