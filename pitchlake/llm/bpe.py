@@ -19,7 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 
 END = float("inf")
-CACHED_WORDS = 400_000
+BYTES = [bytes([b]) for b in range(256)]
+CACHED_WORDS = 300_000
+CACHED_STEPS = 1_000_000
 SLICE_ROWS = 256
 
 
@@ -53,8 +55,7 @@ class BpeTokenizer:
         for name, token in [*self.vocabulary.items(), *special.items()]:
             self.names[token] = name
         self.packed = [token.to_bytes(4, "little") for token in range(len(self.names))]
-        self.inner_endings, self.final_endings = self._endings()
-        self.characters = {b: c for b, c in enumerate(_byte_characters())}
+        self._match_tokens()
 
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -63,21 +64,54 @@ class BpeTokenizer:
             self.rank[pair] = order
             self.parts[self.vocabulary[left + right]] = (*pair, order)
         self.edges: tuple[dict, dict] = ({}, {})
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}
+        self.steps: dict[int, int] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
-    def _endings(self) -> tuple[dict[str, int], dict[str, int]]:
-        """Every ending of a token's text, with the token if it is a whole one, else -1;
-        for tokens inside a word and for those that end it."""
-        inner: dict[str, int] = {}
-        final: dict[str, int] = {}
+    def _match_tokens(self) -> None:
+        """An automaton that reads bytes and knows all tokens that end at each.
+
+        A state is the longest run of bytes just read with which a token begins.
+        ``follow`` holds its next states by byte, ``shorter`` the state of the next
+        shorter such run; ``inner`` and ``final`` have (length, token) for the tokens that end
+        there inside a word and at its end, longest first.
+        """
+        byte_of = {c: b for b, c in enumerate(_byte_characters())}
+        self.follow: list[dict[int, int]] = [{}]
+        self.shorter, self.inner, self.final = [0], [()], [()]
         for name, token in self.vocabulary.items():
             text = name.removesuffix(self.word_end)
-            into = inner if text == name else final
-            for start in range(1, len(text)):
-                into.setdefault(text[start:], -1)
-            into[text] = token
-        return inner, final
+            state = 0
+            for character in text:
+                byte = byte_of[character]
+                if byte not in self.follow[state]:
+                    self.follow[state][byte] = len(self.follow)
+                    self.follow.append({})
+                    self.shorter.append(0)
+                    self.inner.append(())
+                    self.final.append(())
+                state = self.follow[state][byte]
+            (self.inner if text == name else self.final)[state] = ((len(text), token),)
+        level = list(self.follow[0].values())
+        while level:
+            below = []
+            for state in level:
+                shorter = self.shorter[state]
+                self.inner[state] += self.inner[shorter]
+                self.final[state] += self.final[shorter]
+                for byte, longer in self.follow[state].items():
+                    self.shorter[longer] = self._next(shorter, byte)
+                    below.append(longer)
+            level = below
+
+    def _next(self, state: int, byte: int) -> int:
+        """The state after one more byte."""
+        while byte not in self.follow[state]:
+            if not state:
+                return 0
+            state = self.shorter[state]
+        return self.follow[state][byte]
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at one edge of ``token`` while it is built up, each with the
@@ -93,76 +127,88 @@ class BpeTokenizer:
             self.edges[side][token] = known
         return known
 
-    def _fits(self, first: int, second: int) -> bool:
-        """Whether merging the text of both tokens leaves them as these two tokens.
+    def _fits(self, pair: int) -> bool:
+        """Whether merging the text of two tokens leaves them as these two; kept in ``fitting``.
 
-        Follows the merges in order on both sides of the boundary; the tokens
-        stand if no pair across the boundary would have merged earlier.
+        ``pair`` is the first token shifted by 32 bits, plus the second. Follows
+        the merges in order on both sides of the boundary; the tokens stand if no
+        pair across the boundary would have merged earlier.
         """
-        before, after = self._edge(first, 1), self._edge(second, 0)
+        before, after = self._edge(pair >> 32, 1), self._edge(pair & 0xFFFFFFFF, 0)
         i = j = 0
         while True:
             (a, a_until), (b, b_until) = before[i], after[j]
             across = self.rank.get((a, b), END)
-            if across < a_until and across <= b_until:
-                return False
-            if a_until == b_until == END:
-                return True
+            stands = across >= a_until or across > b_until
+            if not stands or a_until == b_until == END:
+                self.fitting[pair] = stands
+                return stands
             if a_until <= b_until:
                 i += 1
             else:
                 j += 1
 
-    def _last_token(self, endings: dict[str, int], text: str, last: list[int]) -> tuple[int, int]:
-        """The last token of the encoding of ``text``, and where it begins.
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words by one depth-first walk through their trie.
 
-        ``last[d]`` is the last token of the first ``d`` characters. Exactly
-        one token both ends the text and fits the one before it.
+        A word alone below a node is kept there whole. Of the tokens that end a
+        text, exactly one fits the last token of the text before it.
         """
-        begin = end = len(text)
-        found = []
-        while begin and (token := endings.get(text[begin - 1:])) is not None:
-            begin -= 1
-            if token >= 0:
-                found.append((begin, token))
-        fitting = self.fitting
-        for begin, token in reversed(found):
-            if not begin:
-                return token, 0
-            pair = last[begin], token
-            fits = fitting.get(pair)
-            if fits is None:
-                fits = fitting[pair] = self._fits(*pair)
-            if fits:
-                return token, begin
-        raise ValueError(f"no encoding for {text[:end]!r}")
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words by one depth-first walk through their trie."""
         root: dict = {}
+        longest = 0
         for word in words:
             node = root
-            for character in word.encode().decode("latin-1").translate(self.characters):
-                if character in node:
-                    node = node[character]
-                else:
-                    node[character] = node = {}
-            node[""] = word
-        # last[d], ids[d]: the last token and all tokens of the path's first d characters.
-        last, ids, packed = [0], [b""], self.packed
-        stack = [(c, child) for c, child in root.items() if c]
+            text = word.encode()
+            for depth, byte in enumerate(text, 1):
+                below = node.get(byte)
+                if below is None:
+                    node[byte] = text, word
+                    break
+                if type(below) is tuple:
+                    other = below[0]
+                    below = node[byte] = {-1: below[1]} if len(other) == depth else {other[depth]: below}
+                node = below
+            else:
+                node[-1] = word
+            longest = max(longest, len(text))
+        # last[d], ids[d]: the last token and all tokens of the path's first d bytes.
+        last, ids, packed = [0] * (longest + 1), [b""] * (longest + 1), self.packed
+        known_step, inner, final, fitting = self.steps.get, self.inner, self.final, self.fitting
+        stack: list = [(0, 0, b"", root)]
         while stack:
-            text, node = stack.pop()
-            if "" in node:
-                token, begin = self._last_token(self.final_endings, text, last)
-                self.words[node.pop("")] = ids[begin] + packed[token]
-            if node:
-                depth = len(text)
-                token, begin = self._last_token(self.inner_endings, text, last)
-                last[depth:] = (token,)
-                ids[depth:] = (ids[begin] + packed[token],)
-                for character, child in node.items():
-                    stack.append((text + character, child))
+            depth, state, run, node = stack.pop()
+            for byte in run:
+                step = state << 8 | byte
+                state = known_step(step)
+                if state is None:
+                    state = self.steps[step] = self._next(step >> 8, byte)
+                depth += 1
+                for size, token in inner[state]:
+                    begin = depth - size
+                    pair = last[begin] << 32 | token
+                    if not begin or (fitting[pair] if pair in fitting else self._fits(pair)):
+                        last[depth] = token
+                        ids[depth] = ids[begin] + packed[token]
+                        break
+                else:
+                    raise ValueError(f"no encoding for a word of {depth} bytes or more")
+            if type(node) is tuple:
+                text, word = node
+                state = self._next(state, text[-1])
+                depth += 1
+            else:
+                word = node.pop(-1, None)
+                for byte, below in node.items():
+                    stack.append((depth, state, below[0][depth:-1] if type(below) is tuple else BYTES[byte], below))
+            if word is not None:
+                for size, token in final[state]:
+                    begin = depth - size
+                    pair = last[begin] << 32 | token
+                    if not begin or (fitting[pair] if pair in fitting else self._fits(pair)):
+                        self.words[word] = ids[begin] + packed[token]
+                        break
+                else:
+                    raise ValueError(f"no encoding for {word!r}")
 
     def _split_words(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text)
@@ -182,11 +228,17 @@ class BpeTokenizer:
                 words += [piece] if k % 2 else self._split_words(piece)
             split.append(words)
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.fitting.clear()
+            # Words that are still in use come back from here one by one.
+            self.older_words, self.words = self.words, {}
+        for cache in (self.fitting, self.steps):
+            if len(cache) > CACHED_STEPS:
+                cache.clear()
         if not self.words:
             self.words.update(self.special)
-        self._learn({w for words in split for w in words}.difference(self.words))
+        new = {w for words in split for w in words}.difference(self.words)
+        again = new.intersection(self.older_words)
+        self.words.update(zip(again, map(self.older_words.__getitem__, again)))
+        self._learn(new - again)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
