@@ -25,10 +25,10 @@ from pitchlake.workspace import Scratch
 DEGREE = 32
 BUILD_BEAM = 64
 RELAXATION = 1.2
-SHARD_ROWS = 8192
-QUERY_ROWS = 8192
+SHARD_ROWS = 16_384
+QUERY_ROWS = 16_384
 BATCH = 512
-EXPAND = 4
+EXPAND = 8
 
 
 @dataclass
