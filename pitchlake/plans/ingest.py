@@ -6,7 +6,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import decimal_or_null
@@ -114,15 +114,16 @@ def landing_records(responses: DataFrame, endpoint: str) -> DataFrame:
 
 def blocked_partitions(responses: DataFrame, endpoint: str) -> DataFrame:
     """Partitions (season, league_id, ingestion_date) that must not be landed:
-    a page without any accepted answer, or a page announced but never fetched."""
+    a page (the first one always) without any accepted answer, or a page
+    announced but never fetched."""
     judged = api.judge(responses.where(F.col("endpoint") == endpoint)).select(
-        "season", "league_id", utc_date(F.col("requested_at")).alias("ingestion_date"),
+        "season", "league_id", api.load_date(responses).alias("ingestion_date"),
         "page", "accepted",
     )
-    per_page = judged.groupBy(*PARTITION_COLUMNS, "page").agg(
-        F.max(F.col("accepted").cast("int")).alias("ok")
-    )
-    failed = per_page.where(F.col("ok") == 0).select(*PARTITION_COLUMNS)
+    per_page = judged.groupBy(*PARTITION_COLUMNS, "page").agg(F.max("accepted").alias("ok"))
+    failed = per_page.groupBy(*PARTITION_COLUMNS).agg(
+        F.min("ok").alias("all_ok"), F.max(F.col("ok") & (F.col("page") == 1)).alias("first_ok")
+    ).where(~F.col("all_ok") | ~F.col("first_ok")).select(*PARTITION_COLUMNS)
     pending = api.pending_pages(responses.where(F.col("endpoint") == endpoint)).select(
         "season", "league_id", F.col("request_date").alias("ingestion_date")
     )
@@ -235,7 +236,7 @@ def fetch_outcomes(responses: DataFrame, landed: DataFrame) -> DataFrame:
     fetch = ["endpoint", *PARTITION_COLUMNS]
     asked = responses.where(F.col("endpoint").isin(*ENTITIES))
     answers = api.judge(asked).select(
-        "endpoint", "season", "league_id", utc_date(F.col("requested_at")).alias("ingestion_date"),
+        "endpoint", "season", "league_id", api.load_date(responses).alias("ingestion_date"),
         F.lit(1).alias("calls"), (F.col("accepted") & (F.col("page") == 1)).alias("first_page"), F.lit(False).alias("pending"),
         F.when(F.col("accepted"), F.array_size(api.get(F.col("v"), "$.response", "array<variant>"))).alias("records"),
     )
@@ -282,26 +283,30 @@ def daily_ingest(
     transport: api.Transport,
     lake_root: str,
     clock=None,
+    last_day=None,
 ) -> DataFrame:
     """The daily ingestion job: the day's league by rotation, every page of the
     three entities fetched from executors, answers judged and landed.
 
-    Fetches whose partition is already in the lake are skipped, so a rerun
-    calls the API only for what is missing. Returns the summary of the rest
+    ``day`` may lie in the past, and ``last_day`` makes one run catch up on all
+    days up to it. Whenever its requests are made, a fetch lands whole under
+    its planned day. Fetches whose partition is already in the lake are
+    skipped, so a rerun calls the API only for what is missing. Returns the summary of the rest
     (see ``daily_run_summary``). Answers are written out once (checkpointed
     inside the fetch) before they are judged and landed.
     """
     spark = tracked_leagues.sparkSession
     checkpoint_root(spark)
-    plan = rotation_plan(tracked_leagues, day, day)
+    plan = rotation_plan(tracked_leagues, day, last_day or day)
     folder = f"season={season}/league_id={{}}/ingestion_date={{}}"
-    open_fetches = [  # one day's plan has one row per entity
+    open_fetches = [  # the plan has one row per entity and day
         row for row in plan.collect()
         if not path_exists(spark, f"{entity_path(lake_root, row.entity)}/{folder.format(row.league_id, row.plan_date)}")
     ]
     plan = spark.createDataFrame(open_fetches, plan.schema)
     requests = plan.select(
-        F.col("entity").alias("endpoint"), "league_id", F.lit(season).cast("bigint").alias("season")
+        F.col("entity").alias("endpoint"), "league_id", F.lit(season).cast("bigint").alias("season"),
+        F.col("plan_date").alias("ingestion_date"),
     )
     answers = api.fetch_all_pages(requests, transport, clock=clock or time.time).checkpoint()
     for endpoint in api.ENDPOINT_ENTITY:
@@ -309,6 +314,43 @@ def daily_ingest(
     return daily_run_summary(plan, answers)
 
 
+def season_of(day: Column) -> Column:
+    """The season that runs on a day: from July on the year itself, before that the last one."""
+    return (F.year(day) - F.when(F.month(day) <= 6, 1).otherwise(0)).cast("bigint")
+
+
+def backfill(missing: DataFrame, responses: DataFrame) -> DataFrame:
+    """Which recorded fetch answers each missing partition (``plan_date``, ``entity``, ``league_id``).
+
+    That is the complete fetch of its entity, league and season with the latest
+    date. Adds ``season``, ``answered_on``, ``records`` and ``outcome``: "landed" with records,
+    "empty" without any, "failed" where no such fetch exists.
+    """
+    nothing = responses.sparkSession.createDataFrame(
+        [], "endpoint string, season bigint, league_id bigint, ingestion_date date"
+    )
+    complete = fetch_outcomes(responses, nothing).where(F.col("outcome") != "failed")
+    latest = complete.groupBy(F.col("endpoint").alias("entity"), "league_id", "season").agg(
+        F.max("ingestion_date").alias("answered_on"), F.max_by("records", "ingestion_date").alias("records")
+    )
+    found = missing.withColumn("season", season_of(F.col("plan_date"))).join(latest, ["entity", "league_id", "season"], "left")
+    return found.select(
+        "plan_date", "entity", "league_id", "season", "answered_on", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.when(F.col("answered_on").isNull(), "failed").when(F.col("records") > 0, "landed").otherwise("empty").alias("outcome"),
+    )
+
+
+def land_backfill(found: DataFrame, responses: DataFrame, lake_root: str) -> None:
+    """Land what ``backfill`` found, each fetch whole under the planned day it answers."""
+    answers = responses.withColumn("answered_on", api.load_date(responses)).drop("ingestion_date").join(
+        found.where("outcome = 'landed'").select(
+            F.col("entity").alias("endpoint"), "league_id", "season", "answered_on", F.col("plan_date").alias("ingestion_date")
+        ), ["endpoint", "league_id", "season", "answered_on"],
+    )
+    for endpoint, entity in api.ENDPOINT_ENTITY.items():
+        write_raw(landing_records(answers, endpoint), lake_root, entity)
+
+
 def answers_for_plan(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """Recorded answers to the requests of a rotation plan (same entity,
     league and UTC request day), every attempt and page."""
@@ -330,7 +372,7 @@ def daily_run_summary(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """
     judged = api.judge(responses).select(
         F.col("endpoint").alias("entity"), "league_id", "season",
-        utc_date(F.col("requested_at")).alias("plan_date"), "accepted",
+        api.load_date(responses).alias("plan_date"), "accepted",
         F.coalesce(F.array_size(api.get(F.col("v"), "$.response", "array<variant>")), F.lit(0)).alias("n"),
     )
     per_fetch = judged.groupBy("plan_date", "entity", "league_id", "season").agg(

@@ -1,7 +1,7 @@
 """The warehouse refresh: raw lake to every table, checked, then published.
 
 Storage is plain Parquet. Each run writes every table into a new run folder
-and appends a row to the ``_published`` log only after the quality gate
+and appends a row to the ``published`` log only after the quality gate
 passes; readers take the newest published run. A stopped run leaves an
 unpublished folder behind and a rerun starts a new folder from the same
 published inputs, so it produces the same tables. Incremental runs read only
@@ -60,7 +60,7 @@ class RefreshResult:
 
 
 def _published_path(warehouse: str) -> str:
-    return warehouse.rstrip("/") + "/_published"
+    return warehouse.rstrip("/") + "/published"
 
 
 def _table_path(run_dir: str, table: str) -> str:

@@ -15,7 +15,8 @@ from pitchlake.plans import ingest
 from pitchlake.plans.staging import stage_fixtures
 from pitchlake.sources import api
 from pitchlake.sources.lake import read_raw, read_raw_variant
-from pitchlake.streaming.responses import RESPONSE_SCHEMA
+from pitchlake.streaming import files
+from pitchlake.streaming.responses import RESPONSE_SCHEMA, stream_response_landing
 
 
 def fixture_element(fid, home, away):
@@ -74,6 +75,83 @@ def test_daily_ingest_fetches_retries_pages_and_lands(spark, scratch, monkeypatc
     assert {r.match_date for r in staged} == {dt.datetime(2024, 1, 1, 14, 0)}
 
 
+def test_fetches_land_whole_under_their_planned_day(spark, scratch, monkeypatch):
+    """A run for earlier days that goes on over midnight: nothing lands under the days of the calls."""
+    monkeypatch.setattr(api, "BACKOFF_SECONDS", 0.0)
+    tracked = spark.createDataFrame([(0, 39)], "slot bigint, league_id bigint")
+    midnight = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc).timestamp()
+    lake = f"file://{scratch}/lake"
+    first, last = dt.date(2024, 1, 5), dt.date(2024, 1, 6)
+
+    class OverMidnight:
+        """Page 1 is asked for before midnight, page 2 after it."""
+
+        def __init__(self):
+            self.now = midnight - 1
+
+        def __call__(self):
+            self.now += 2
+            return self.now - 2
+
+    run = ingest.daily_ingest(tracked, first, 2023, FakeApi(), lake, clock=OverMidnight(), last_day=last).collect()
+    assert len(run) == 6 and {r.plan_date for r in run if r.landed} == {first, last}
+    for entity, ids in (("fixtures", 2), ("players", 2)):
+        landed = read_raw(spark, lake, entity, layout="lines").groupBy("ingestion_date").count().collect()
+        assert {tuple(r) for r in landed} == {(first, ids), (last, ids)}
+    again = ingest.daily_ingest(tracked, first, 2023, FakeApi(), lake, clock=lambda: midnight, last_day=last)
+    assert {r.entity for r in again.collect()} == {"standings"}  # only these have not landed
+
+
+def answer(endpoint, page, day, response, total=1, status=200):
+    """A made-up recorded answer for league 39 in season 2023."""
+    body = json.dumps({"errors": [], "paging": {"total": total}, "response": response})
+    return (day * 100 + page, endpoint, 39, 2023, page, 1, dt.datetime(2024, 1, day, 12), status, 5, body)
+
+
+def test_backfill_takes_the_latest_complete_fetch(spark, scratch):
+    answers = spark.createDataFrame([
+        answer("fixtures", 1, 3, [fixture_element(1, 1, 2)]),
+        answer("fixtures", 1, 9, [fixture_element(1, 1, 2), fixture_element(2, 3, 4)], total=2),  # page 2 never came
+        answer("players", 1, 4, []), answer("standings", 1, 4, [], status=500),
+    ], RESPONSE_SCHEMA)
+    days = [dt.date(2024, 1, 1), dt.date(2024, 6, 30), dt.date(2024, 7, 1)]
+    missing = spark.createDataFrame(
+        [(d, e, 39) for d in days for e in ingest.ENTITIES], "plan_date date, entity string, league_id bigint"
+    )
+    found = ingest.backfill(missing, answers)
+    got = {(r.plan_date, r.entity): (r.outcome, r.answered_on, r.records) for r in found.collect()}
+    for day in days[:2]:
+        assert got[day, "fixtures"] == ("landed", dt.date(2024, 1, 3), 1)
+        assert got[day, "players"] == ("empty", dt.date(2024, 1, 4), 0)
+        assert got[day, "standings"] == ("failed", None, 0)
+    assert {got[days[2], e][0] for e in ingest.ENTITIES} == {"failed"}  # another season
+    lake = f"file://{scratch}/lake"
+    ingest.land_backfill(found, answers, lake)
+    landed = read_raw(spark, lake, "fixtures", layout="lines").select("ingestion_date", "fixture.id").collect()
+    assert {tuple(r) for r in landed} == {(d, 1) for d in days[:2]} and len(landed) == 2
+
+
+def test_stream_and_daily_job_land_in_one_lake(spark, scratch, monkeypatch):
+    """Quoted numbers included, both the batch reader and the fixture stream read all of it."""
+    monkeypatch.setattr(api, "BACKOFF_SECONDS", 0.0)
+    lake, inbox = f"file://{scratch}/lake", f"file://{scratch}/inbox"
+
+    def stream(*rows):
+        spark.createDataFrame(list(rows), RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        stream_response_landing(spark, inbox, lake, f"{lake}/rejected", f"{scratch}/landing").awaitTermination()
+
+    stream(answer("fixtures", 1, 3, [fixture_element(11, 1, 2)], total=2))
+    tracked = spark.createDataFrame([(0, 39)], "slot bigint, league_id bigint")
+    ingest.daily_ingest(tracked, dt.date(2024, 1, 4), 2023, FakeApi(), lake).collect()
+    stream(answer("fixtures", 2, 3, [fixture_element(12, 1, 2)], total=2))  # the same partition as before
+    landed = read_raw(spark, lake, "fixtures", layout="lines").select("ingestion_date", "fixture.id").collect()
+    assert sorted((r.ingestion_date.day, r.id) for r in landed) == [(3, 11), (3, 12), (4, 1), (4, 2)]
+    tables = f"{scratch}/tables"
+    files.stream_fixture_files(spark, lake, tables, f"{scratch}/fixtures").awaitTermination()
+    merged = files.matches_from_staged(files.read_table(spark, tables, "fixture_rows")).collect()
+    assert sorted((r.fixture_id, r.last_loaded_at.day, r.total_goals) for r in merged) == [(1, 4, 1), (2, 4, 1), (11, 3, 1), (12, 3, 1)]
+
+
 def test_rejection_reasons(spark):
     # Made-up answers covering each rejection reason and the accepted shapes.
     rows = [
