@@ -2,7 +2,9 @@
 
 Layout: ``<root>/<entity>/season=S/league_id=L/ingestion_date=D/<files>``.
 Season, league and load date come from the folder names, so a scan filtered
-on ``ingestion_date`` reads only the matching folders.
+on ``ingestion_date`` reads only the matching folders. A lake of few records a
+day can leave out the season and league levels: both are also in the records,
+which is where the warehouse takes them from.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ def read_raw(
     entity: str,
     layout: str = "array",
     since: dt.date | str | None = None,
+    files: list[str] | None = None,
 ) -> DataFrame:
-    """Read every landed JSON file of an entity in its declared record shape.
+    """Read every landed JSON file of an entity, or just ``files``, in its declared record shape.
 
     ``layout`` is required knowledge, not a guess: ``"array"`` files hold one
     JSON array each (read whole; not splittable), ``"lines"`` files hold one
@@ -42,7 +45,7 @@ def read_raw(
     not declared are skipped, and text that is not JSON stops the job. An
     entity without a folder in an existing lake has no records yet.
     """
-    df = _records(spark, root, entity, layout, F.parse_json)
+    df = _records(spark, root, entity, layout, F.parse_json, files)
     if since is not None:
         df = df.where(F.col("ingestion_date") >= F.lit(since).cast("date"))
     return df.select(*typed_record(F.col("e"), entity), *PARTITION_COLUMNS)
@@ -59,14 +62,19 @@ def read_raw_variant(spark: SparkSession, root: str, entity: str, layout: str =
     return _records(spark, root, entity, layout, F.try_parse_json)
 
 
-def _records(spark: SparkSession, root: str, entity: str, layout: str, parse: Callable[[Column], Column]) -> DataFrame:
+def _records(
+    spark: SparkSession, root: str, entity: str, layout: str, parse: Callable[[Column], Column], files: list[str] | None = None
+) -> DataFrame:
     if layout not in ("array", "lines"):
         raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
     path = entity_path(root, entity)
     if path_exists(spark, root) and not list_subdirs(spark, path):
         return spark.createDataFrame([], _NO_RECORDS).select(parse(F.col("value")).alias("e"), *PARTITION_COLUMNS)
-    text = spark.read.option("basePath", path).text(path, wholetext=layout == "array")
-    parts = [F.col(c).cast(t) for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))]
+    text = spark.read.option("basePath", path).text(files or path, wholetext=layout == "array")
+    parts = [
+        (F.col(c) if c in text.columns else F.lit(None)).cast(t).alias(c)
+        for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))
+    ]
     parsed = text.where(F.trim("value") != "").select(parse(F.col("value")).alias("e"), *parts)
     if layout == "lines":
         return parsed
@@ -97,23 +105,33 @@ def _typed(v: Column, dtype: DataType) -> Column:
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
-def write_raw(df: DataFrame, root: str, entity: str) -> None:
+def landed_files(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """``path`` of every file landed for an entity; none of them is opened."""
+    path = entity_path(root, entity)
+    if not list_subdirs(spark, path):
+        return spark.createDataFrame([], "path string")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+
+
+def write_raw(df: DataFrame, root: str, entity: str, add: bool = False) -> None:
     """Land records under season/league/date folders, one JSON text a line.
 
     ``df`` has each record's text as ``value``, which is written unchanged, or
     else the declared record columns. Dynamic partition overwrite: a rerun for
     the same day replaces exactly the partitions present in ``df`` and leaves
-    every other one alone; an empty frame therefore changes nothing. Large
-    partitions are spread over several files. Write errors raise.
+    every other one alone; an empty frame therefore changes nothing. With ``add``
+    new files go next to those already there. Partition columns that ``df`` lacks
+    have no folder level. Large partitions are spread over several files. Write errors raise.
     """
+    levels = [c for c in PARTITION_COLUMNS if c in df.columns]
     if "value" not in df.columns:
-        df = df.select(F.to_json(F.struct(*record_columns(entity))).alias("value"), *PARTITION_COLUMNS)
+        df = df.select(F.to_json(F.struct(*record_columns(entity))).alias("value"), *levels)
     (
-        df.select("value", *PARTITION_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
+        df.select("value", *levels)
+        .hint("rebalance", *levels)
+        .write.mode("append" if add else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*levels)
         .text(entity_path(root, entity))
     )
 
