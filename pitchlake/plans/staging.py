@@ -183,7 +183,11 @@ def stage_standings(raw: DataFrame) -> DataFrame:
     Season is not part of the key, so a full rebuild keeps one season per
     league and team, while incremental merges accumulate seasons.
     """
-    rows = standing_rows(raw)
+    return latest_standings(standing_rows(raw))
+
+
+def latest_standings(rows: DataFrame) -> DataFrame:
+    """The latest-load choice of staging over keyed standing rows."""
     ties = remaining_columns(STG_STANDINGS_COLUMNS, ["standing_key", "ingestion_date"])
     return latest_per_key(rows, ["league_id", "team_id"], "ingestion_date", ties).select(
         *STG_STANDINGS_COLUMNS

@@ -68,7 +68,7 @@ def _records(
     if layout not in ("array", "lines"):
         raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
     path = entity_path(root, entity)
-    if path_exists(spark, root) and not list_subdirs(spark, path):
+    if files == [] or path_exists(spark, root) and not list_subdirs(spark, path):
         return spark.createDataFrame([], _NO_RECORDS).select(parse(F.col("value")).alias("e"), *PARTITION_COLUMNS)
     text = spark.read.option("basePath", path).text(files or path, wholetext=layout == "array")
     parts = [
