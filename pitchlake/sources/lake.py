@@ -70,7 +70,9 @@ def _records(
     path = entity_path(root, entity)
     if files == [] or path_exists(spark, root) and not list_subdirs(spark, path):
         return spark.createDataFrame([], _NO_RECORDS).select(parse(F.col("value")).alias("e"), *PARTITION_COLUMNS)
-    text = spark.read.option("basePath", path).text(files or path, wholetext=layout == "array")
+    text = spark.read.option("basePath", path).text(path, wholetext=layout == "array")
+    if files:
+        text = text.where(F.col("_metadata.file_path").isin(files))  # settled when files are listed: no other is opened
     parts = [
         (F.col(c) if c in text.columns else F.lit(None)).cast(t).alias(c)
         for c, t in (("season", "bigint"), ("league_id", "bigint"), ("ingestion_date", "date"))
