@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.plans import history, marts, monitoring, players, staging
 from pitchlake.sources.lake import read_feed, read_feed_table
+from pitchlake.sources.packed import pack, packing_report, read_packed
 from pitchlake.sources.schemas import FEED_TABLES
+from pitchlake.workspace import new_work_dir
 
 
 def _feed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -88,3 +90,15 @@ def postponed_matches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_sample_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.audit_sample_fixtures(staging.stage_fixtures(read_feed(spark, tables_dir, "fixtures")))
+
+
+def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the landed files of all feeds into few, and report both per entity, season and league."""
+    root, report = new_work_dir(spark, "packed"), None
+    for entity, table in FEED_TABLES.items():
+        feed = read_feed_table(spark, tables_dir, table)
+        pack(feed, root, entity)
+        packed = read_packed(spark, root, entity)
+        part = packing_report(feed if packed is None else packed, entity)
+        report = part if report is None else report.unionByName(part)
+    return report
