@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ITEMS = 10_000  # counters of the frequent-items sketch
+SUMMARY_BITS = 14  # a distinct count is off by about 0.8 percent
 
 
 def approx_distinct_players_by_league(raw_players: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -48,3 +49,35 @@ def approx_busiest_teams(raw_fixtures: DataFrame, support: float = 0.01) -> Data
     return top.select("rows", F.inline("top")).where(
         F.col("item").isNotNull() & (F.col("count") >= support * F.col("rows"))
     ).select(F.col("item").alias("team_id"), F.col("count").alias("appearances_estimate"))
+
+
+def add_player_summaries(raw_players: DataFrame, path: str) -> None:
+    """Add one summary of the players seen per league and load date to the table at ``path``.
+
+    Only the given records are read. Later ones for the same day, also repeated
+    ones, simply add another summary: a player who is in several counts once.
+    """
+    rows = raw_players.where(F.col("player.id").isNotNull())
+    rows.groupBy("league_id", "ingestion_date").agg(
+        F.hll_sketch_agg("player.id", F.lit(SUMMARY_BITS)).alias("players")
+    ).write.mode("append").parquet(path)
+
+
+def rolling_player_counts(summaries: DataFrame, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Players seen in the days up to every month's end, per league and over all (null ``league_id``).
+
+    Every load date is assigned to the windows that hold it, at most one month's end
+    per month of the longest window, so this is one aggregation without a join.
+    """
+    day, last = F.col("ingestion_date"), summaries.agg(F.last_day(F.max("ingestion_date"))).first()[0]
+    months = F.sequence(F.lit(0), F.lit(max(windows) // 28 + 1))
+    placed = (
+        summaries.withColumn("window_days", F.explode(F.array(*map(F.lit, windows))))
+        .withColumn("as_of", F.explode(F.transform(months, lambda k: F.last_day(F.add_months(F.trunc(day, "month"), k)))))
+        .where((F.datediff("as_of", day) < F.col("window_days")) & (F.col("as_of") <= F.lit(last)))
+        .withColumn("league_id", F.explode(F.array("league_id", F.lit(None))))
+    )
+    return placed.groupBy("league_id", "as_of", "window_days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players_estimate"),
+        F.count_distinct("ingestion_date").alias("load_days"),
+    )
