@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.plans import history, marts, monitoring, players, staging
+from pitchlake.plans import analyses, history, marts, monitoring, players, staging
 from pitchlake.sources.lake import read_feed, read_feed_table
 from pitchlake.sources.packed import pack, packing_report, read_packed
 from pitchlake.sources.schemas import FEED_TABLES
@@ -102,3 +102,9 @@ def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = packing_report(feed if packed is None else packed, entity)
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def squads_on_match_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Squad size and mean rating of both teams before every played match."""
+    results = analyses.team_match_results(staging.stage_fixtures(read_feed(spark, tables_dir, "fixtures")))
+    return players.squads_on_match_day(staging.player_rows(read_feed(spark, tables_dir, "players")), results)

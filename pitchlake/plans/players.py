@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.operators.nearest import nearest_points
@@ -143,3 +143,45 @@ def similar_players(dim_players: DataFrame, k: int = 5, min_minutes: int = 900)
         "player_id", (F.col("rank") + 1).cast("int").alias("rank"),
         F.col("other.player_id").alias("similar_player_id"), "other.distance",
     )
+
+
+def squads_on_match_day(entries: DataFrame, results: DataFrame) -> DataFrame:
+    """Size and mean rating of each team's squad on the day of every played match, as known before it.
+
+    ``entries`` are staged player rows of all loads, ``results`` rows of ``team_match_results``.
+    A player belongs to the teams of their latest load of that season before the match day.
+
+    A load holds from the day after it until the player's next load. Its start and
+    end change the squad's figures on a given day, and a running total per team and
+    season gives them for every match: no join over ranges of days. Ratings are
+    added as decimals, so what comes and goes leaves no rounding error.
+    """
+    squad = ["team_id", "season"]
+    known = entries.where("player_id is not null and team_id is not null and league_season is not null").groupBy(
+        "player_id", "team_id", F.col("league_season").alias("season"), F.unix_date("ingestion_date").alias("loaded")
+    ).agg(F.max("rating").cast("decimal(20,10)").alias("rating"))
+    later = Window.partitionBy("player_id", "season").orderBy("loaded").rangeBetween(1, Window.unboundedFollowing)
+    held = known.withColumn("next", F.min("loaded").over(later))
+    change = F.explode(F.array(
+        F.struct((F.col("loaded") + 1).alias("day"), F.lit(1).alias("sign")),
+        F.struct((F.col("next") + 1).alias("day"), F.lit(-1).alias("sign")),
+    ))
+    changes = held.select("*", change.alias("c")).where("c.day is not null").groupBy(*squad, "c.day").agg(
+        F.sum("c.sign").alias("players"), F.sum(F.when(F.col("rating").isNotNull(), F.col("c.sign"))).alias("rated"),
+        F.sum(F.col("rating") * F.col("c.sign")).alias("ratings"),
+    )
+    matches = results.where("result is not null and season is not null and match_date is not null").select(
+        "fixture_id", "side", *squad, "match_date", F.unix_date(F.to_date("match_date")).alias("day")
+    )
+    so_far = Window.partitionBy(*squad).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(so_far), F.lit(0))
+
+    return matches.unionByName(changes, allowMissingColumns=True).select(
+        "fixture_id", "side", "team_id", "match_date", total("players").alias("squad_size"),
+        total("rated").alias("rated_players"), total("ratings").alias("ratings"),
+    ).where("side is not null").select(
+        "fixture_id", "side", "team_id", "match_date", "squad_size", "rated_players",
+        F.when(F.col("rated_players") > 0, F.col("ratings").cast("double") / F.col("rated_players")).alias("mean_rating"),
+    )
