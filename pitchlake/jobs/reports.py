@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlake.plans import analyses, history, marts, monitoring, players, staging
+from pitchlake.functions.time import utc_date
+from pitchlake.operators.bucketed import BucketedTables
+from pitchlake.operators.merge import EMPTY_MARK
+from pitchlake.plans import analyses, gatehistory, history, marts, monitoring, players, staging
 from pitchlake.sources.lake import read_feed, read_feed_table
 from pitchlake.sources.packed import pack, packing_report, read_packed
 from pitchlake.sources.schemas import FEED_TABLES
@@ -108,3 +114,23 @@ def squads_on_match_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squad size and mean rating of both teams before every played match."""
     results = analyses.team_match_results(staging.stage_fixtures(read_feed(spark, tables_dir, "fixtures")))
     return players.squads_on_match_day(staging.player_rows(read_feed(spark, tables_dir, "players")), results)
+
+
+def player_monthly_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_monthly_output(read_feed_table(spark, tables_dir, "player_feed"))
+
+
+def transfer_market_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_feed(spark, tables_dir, "players")
+    return players.transfer_market_trends(players.player_team_spells(raw), staging.stage_players(raw))
+
+
+def quality_gate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of every check after each landing day: past days in one run, the newest day in a daily one."""
+    fixtures, standings = (read_feed_table(spark, tables_dir, FEED_TABLES[e]) for e in ("fixtures", "standings"))
+    landed = fixtures.select("landed_at").unionByName(standings.select("landed_at"))
+    last = landed.agg(utc_date(F.max("landed_at"))).first()[0] or EMPTY_MARK
+    root = new_work_dir(spark, "check-history")
+    for until in (last - dt.timedelta(days=1), last):
+        gatehistory.add_landings(BucketedTables(spark, root), fixtures, standings, until)
+    return gatehistory.quality_gate_history(BucketedTables(spark, root))

@@ -31,6 +31,14 @@ CHECKS = (
     ("dim_teams", "not_null_team_id"),
 )
 
+# Checks of single match rows: what a row that fails looks like.
+MATCH_RULES = {
+    "not_null_fixture_id": "fixture_id is null",
+    "not_null_total_goals": "total_goals is null",
+    "accepted_values_match_status": f"match_status not in {ACCEPTED_MATCH_STATUSES}",
+    "scores_non_negative": "home_score < 0 or away_score < 0",
+}
+
 GATE_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("check_name", StringType()),
@@ -112,16 +120,7 @@ def check_failures(fct_matches: DataFrame, dim_teams: DataFrame) -> DataFrame:
     Row predicates of a table share one aggregation; uniqueness counts rows
     whose non-null value occurs more than once.
     """
-    m = fct_matches.agg(
-        F.count_if(F.col("fixture_id").isNull()).alias("not_null_fixture_id"),
-        F.count_if(F.col("total_goals").isNull()).alias("not_null_total_goals"),
-        F.count_if(
-            F.col("match_status").isNotNull() & ~F.col("match_status").isin(*ACCEPTED_MATCH_STATUSES)
-        ).alias("accepted_values_match_status"),
-        F.count_if(
-            F.coalesce((F.col("home_score") < 0) | (F.col("away_score") < 0), F.lit(False))
-        ).alias("scores_non_negative"),
-    )
+    m = fct_matches.agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in MATCH_RULES.items()])
     t = dim_teams.agg(F.count_if(F.col("team_id").isNull()).alias("not_null_team_id"))
 
     def dup_rows(df: DataFrame, col: str, name: str) -> DataFrame:

@@ -26,6 +26,19 @@ def player_team_spells(raw_players: DataFrame) -> DataFrame:
     )
 
 
+_COMPETITION = ["player_id", "team_id", "season", "league_id"]
+
+
+def _competition_entries(raw_players: DataFrame) -> DataFrame:
+    """Statistics entries ``s`` of every load, with the ids of player, team, season and competition."""
+    return raw_players.select(
+        F.col("player.id").alias("player_id"), "ingestion_date", F.explode("statistics").alias("s")
+    ).select(
+        "player_id", F.col("s.team.id").alias("team_id"), F.col("s.league.season").alias("season"),
+        F.col("s.league.id").alias("league_id"), "ingestion_date", "s",
+    ).dropna(subset=_COMPETITION)
+
+
 def player_season_totals(raw_players: DataFrame) -> DataFrame:
     """Totals per player, team and season over all competitions.
 
@@ -33,14 +46,8 @@ def player_season_totals(raw_players: DataFrame) -> DataFrame:
     latest load counts, and entries repeated in it count once. ``raw_players``
     has whole statistics entries.
     """
-    competition = ["player_id", "team_id", "season", "league_id"]
-    entries = raw_players.select(
-        F.col("player.id").alias("player_id"), "ingestion_date", F.explode("statistics").alias("s")
-    ).select(
-        "player_id", F.col("s.team.id").alias("team_id"), F.col("s.league.season").alias("season"),
-        F.col("s.league.id").alias("league_id"), "ingestion_date", "s",
-    ).dropna(subset=competition)
-    latest = Window.partitionBy(*competition).orderBy(F.col("ingestion_date").desc_nulls_last())
+    latest = Window.partitionBy(*_COMPETITION).orderBy(F.col("ingestion_date").desc_nulls_last())
+    entries = _competition_entries(raw_players)
     counted = entries.withColumn("_age", F.rank().over(latest)).where("_age = 1").drop("_age").distinct()
     return counted.groupBy("player_id", "team_id", "season").agg(
         F.count_distinct("league_id").alias("competitions"),
@@ -54,6 +61,25 @@ def player_season_totals(raw_players: DataFrame) -> DataFrame:
     )
 
 
+def player_monthly_output(raw_players: DataFrame) -> DataFrame:
+    """Minutes, goals and assists that each player added per team, season and month.
+
+    The feed gives season totals so far. Of each competition the last load of a
+    month counts, less the last load of an earlier month; a total that was
+    corrected downwards gives a negative figure. Unknown figures count as zero.
+    """
+    measures = {"minutes_played": "s.games.minutes", "goals": "s.goals.total", "assists": "s.goals.assists"}
+    monthly = [*_COMPETITION, "month"]
+    last = Window.partitionBy(*monthly).orderBy(F.desc("ingestion_date"))
+    counted = _competition_entries(raw_players).withColumn("month", F.trunc("ingestion_date", "month")).withColumn(
+        "_age", F.rank().over(last)
+    ).where("_age = 1").drop("_age").distinct()
+    totals = counted.groupBy(*monthly).agg(*[F.coalesce(F.sum(path), F.lit(0)).alias(name) for name, path in measures.items()])
+    before = Window.partitionBy(*_COMPETITION).orderBy("month")
+    added = totals.select(*monthly, *[(F.col(c) - F.lag(c, 1, 0).over(before)).alias(c) for c in measures])
+    return added.groupBy("player_id", "team_id", "season", "month").agg(*[F.sum(c).alias(c) for c in measures])
+
+
 def player_moves(spells: DataFrame) -> DataFrame:
     """Consecutive team pairs of each player in order of first sighting (then team id)."""
     w = Window.partitionBy("player_id").orderBy("first_seen", "team_id")
@@ -68,6 +94,26 @@ def player_moves(spells: DataFrame) -> DataFrame:
     )
 
 
+def transfer_market_trends(spells: DataFrame, stg_players: DataFrame) -> DataFrame:
+    """Moves between countries per year, with the players' mean age and their mean rating at the old club.
+
+    Each spell takes its staged statistics once; a move then finds those of the
+    old club in the player's spell before, without a second join.
+    """
+    entries = stg_players.select("player_id", "team_id", F.struct("league_country", "age", "rating").alias("entry"))
+    order = Window.partitionBy("player_id").orderBy("first_seen", "team_id")
+    moves = spells.join(entries, ["player_id", "team_id"], "left").select(
+        "player_id", "first_seen", "entry", F.lag("entry").over(order).alias("old"), F.row_number().over(order).alias("n")
+    ).where("n > 1")
+    return moves.groupBy(
+        F.year("first_seen").alias("year"), F.col("old.league_country").alias("from_country"),
+        F.col("entry.league_country").alias("to_country"),
+    ).agg(
+        F.count("*").alias("moves"), F.count_distinct("player_id").alias("players"),
+        F.avg("entry.age").alias("mean_age"), F.avg("old.rating").alias("mean_rating"),
+    )
+
+
 def top_scorers_per_league(stg_players: DataFrame, k: int = 5) -> DataFrame:
     """The k best scorers per competition and season (ties by player id, then team id)."""
     rows = stg_players.where(
