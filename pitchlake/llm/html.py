@@ -67,7 +67,7 @@ class _Doubt:
 @dataclass
 class _Element:
     tag: str
-    path: str
+    path: int
     outside: bool
     container: int
     doubt: int
@@ -78,7 +78,7 @@ class _Element:
 class _Block:
     text: str
     tag: str
-    path: str
+    path: int
     container: int
     doubt: int  # how many doubtful elements it lies in
     parent: int
@@ -86,7 +86,8 @@ class _Block:
 
 def _blocks(html: str) -> list[_Block]:
     """Text blocks that may belong to the article, in page order."""
-    stack = [_Element("", "", False, 0, 0, 0)]
+    stack = [_Element("", 0, False, 0, 0, 0)]
+    paths: dict[tuple[int, str], int] = {}  # a path's number, from its parent's and the tag
     doubts = [_Doubt(0)]
     elements = 0
     blocks: list[_Block] = []
@@ -162,7 +163,8 @@ def _blocks(html: str) -> list[_Block]:
         if outside and not parent.outside and tag in INLINE:
             close_block()
         elements += 1
-        stack.append(_Element(tag, f"{parent.path}/{tag}", outside, container, doubt, elements))
+        path = paths.setdefault((parent.path, tag), len(paths) + 1)
+        stack.append(_Element(tag, path, outside, container, doubt, elements))
     if not stack[-1].outside:
         pieces.append(html[at:])
     close_block()
@@ -212,7 +214,7 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     paths = [(b.path, b.container, b.doubt) for b in blocks]
-    totals: dict[tuple[str, int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    totals: dict[tuple[int, int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
     held: dict[int, int] = defaultdict(int)
     for path, block in zip(paths, blocks):
         total = totals[path]
@@ -227,7 +229,7 @@ def main_text(html: str) -> str:
         for path, (n, chars, marks) in totals.items()
     }
     along = [ratio[path] for path in paths]
-    score: dict[tuple[str, int, int], float] = defaultdict(float)
+    score: dict[tuple[int, int, int], float] = defaultdict(float)
     for k, path in enumerate(paths):
         near = along[max(0, k - 1):k + 2]
         mixed = OWN_SHARE * along[k] + (1 - OWN_SHARE) * sum(near) / len(near)

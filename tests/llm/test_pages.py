@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -80,3 +81,10 @@ def test_odd_pages(spark):
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in got][:3] == [(1, "", 0), (1, "", 0), (None, "a <b> c", 7)]
     assert got[4].text == "deep"
+
+
+def test_memory_of_deeply_nested_pages():
+    tracemalloc.start()
+    assert main_text("<div>" * 200_000 + "deep") == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
