@@ -2,8 +2,9 @@
 
 Expected points are exact sums over the scores of each open match. The chance of
 the title depends on all matches of a season at once, so it comes from joint
-draws: every open match is drawn ``DRAWS`` times, each team's gains are added up
-per draw, and the first team of each draw's final table gets one vote.
+draws: every open match is drawn thousands of times, and the first team of each
+draw's final table gets one vote. The draws of a season are shared out among
+tasks and stay in them; only matches go in and votes come out.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql import functions as F
 from pitchlake.plans.analyses import computed_league_table
 
 OPEN_STATUSES = ("NS", "TBD", "PST")
-DRAWS = 8192  # a chance is then off by 0.0055 in the mean, at most
+DRAWS_OF_A_TASK, TASKS_OF_A_SEASON = 2048, 4  # with 8,192 draws a chance has a standard error of 0.0055 at most
 
 # Points, goal difference and goals in one number, which adds up and sorts like the three of them.
 _POINT = 1 << 42
 _GOAL_DIFFERENCE = 1 << 20
 _SEASON = ["league_id", "season"]
 _TEAM = [*_SEASON, "team_id"]
-_MATCHES_AT_ONCE = 500  # bounds the teams whose draws a task holds
 
 
 def _means() -> list[Column]:
@@ -96,22 +96,23 @@ def _expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each team's gains per draw, added up over the matches of a batch.
+def _votes(key: tuple[int, int, int], pairs: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
+    """How many of a task's draws each team of a season finishes first in.
 
-    The match's id seeds its draws, so a task that runs again gives the same ones.
+    The key seeds the draws, so a task that runs again gives the same ones.
     """
-    for games in batches:
-        order = np.arange(len(games)) // _MATCHES_AT_ONCE
-        for (league, season, _), rows in games.groupby([games.league_id, games.season, order]):
-            gains: dict[int, np.ndarray] = {}
-            for game in rows.itertuples():
-                rng = np.random.default_rng(game.fixture_id % (1 << 63))
-                home, away = rng.poisson(game.home_rate, DRAWS), rng.poisson(game.away_rate, DRAWS)
-                for team, own, other in ((game.home_team_id, home, away), (game.away_team_id, away, home)):
-                    points = 3 * (own > other) + (own == other)
-                    gains[team] = gains.get(team, 0) + points * _POINT + (own - other) * _GOAL_DIFFERENCE + own
-            yield pd.DataFrame({"league_id": league, "season": season, "team_id": list(gains), "gains": list(gains.values())})
+    teams = teams.sort_values("team_id")  # of equal teams, the first one wins
+    place = {team: k for k, team in enumerate(teams.team_id)}
+    totals = np.repeat(teams.now.to_numpy()[:, None], DRAWS_OF_A_TASK, axis=1)
+    rng = np.random.default_rng([int(part) % (1 << 63) for part in key])
+    for pair in pairs.sort_values(["home_team_id", "away_team_id"]).itertuples():
+        for _ in range(pair.matches):
+            home, away = rng.poisson(pair.home_rate, DRAWS_OF_A_TASK), rng.poisson(pair.away_rate, DRAWS_OF_A_TASK)
+            for team, own, other in ((pair.home_team_id, home, away), (pair.away_team_id, away, home)):
+                points = 3 * (own > other) + (own == other)
+                totals[place[team]] += points * _POINT + (own - other) * _GOAL_DIFFERENCE + own
+    votes = np.bincount(totals.argmax(axis=0), minlength=len(teams))
+    return pd.DataFrame({"league_id": key[0], "season": key[1], "team_id": teams.team_id.to_numpy(), "votes": votes})
 
 
 def season_outlook(stg_fixtures: DataFrame, team_results: DataFrame) -> DataFrame:
@@ -127,13 +128,16 @@ def season_outlook(stg_fixtures: DataFrame, team_results: DataFrame) -> DataFram
     table = computed_league_table(team_results).join(_usual_goals(team_results), _SEASON, "left_semi")
     teams = table.select(*_TEAM, "points", "goal_diff", "goals_for").join(ahead.join(gained, _TEAM), _TEAM, "full").fillna(0)
     now = F.col("points") * _POINT + F.col("goal_diff") * _GOAL_DIFFERENCE + F.col("goals_for")
-    drawn = matches.mapInPandas(_drawn, f"{ids}, gains array<long>").unionByName(
-        teams.select(*_TEAM, F.array_repeat(now, DRAWS).alias("gains"))
+    task = F.explode(F.sequence(F.lit(1), F.lit(TASKS_OF_A_SEASON))).alias("task")
+    # All matches of one pair at one ground have the same rates: a row for each pair is enough.
+    pairs = matches.groupBy(*_SEASON, "home_team_id", "away_team_id").agg(
+        F.first("home_rate").alias("home_rate"), F.first("away_rate").alias("away_rate"), F.count("*").alias("matches")
+    )
+    titles = pairs.select("*", task).groupBy(*_SEASON, "task").cogroup(
+        teams.select(*_TEAM, now.alias("now"), task).groupBy(*_SEASON, "task")
+    ).applyInPandas(_votes, f"{ids}, votes long").groupBy(*_TEAM).agg(
+        (F.sum("votes") / (DRAWS_OF_A_TASK * TASKS_OF_A_SEASON)).alias("title_chance")
     )
-    totals = drawn.select(*_TEAM, F.posexplode("gains").alias("draw", "gain")).groupBy(*_TEAM, "draw").agg(F.sum("gain").alias("total"))
-    first = totals.groupBy(*_SEASON, "draw").agg(F.max_by("team_id", F.struct("total", -F.col("team_id"))).alias("team_id"))
-    titles = first.groupBy(*_TEAM).agg((F.count("*") / DRAWS).alias("title_chance"))
-    return teams.join(titles, _TEAM, "left").select(
-        *_TEAM, "points", "open_matches", (F.col("points") + F.col("expected")).alias("expected_points"),
-        F.coalesce("title_chance", F.lit(0.0)).alias("title_chance"),
+    return teams.join(titles, _TEAM).select(
+        *_TEAM, "points", "open_matches", (F.col("points") + F.col("expected")).alias("expected_points"), "title_chance"
     )
