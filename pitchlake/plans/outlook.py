@@ -133,9 +133,13 @@ def season_outlook(stg_fixtures: DataFrame, team_results: DataFrame) -> DataFram
     pairs = matches.groupBy(*_SEASON, "home_team_id", "away_team_id").agg(
         F.first("home_rate").alias("home_rate"), F.first("away_rate").alias("away_rate"), F.count("*").alias("matches")
     )
-    titles = pairs.select("*", task).groupBy(*_SEASON, "task").cogroup(
-        teams.select(*_TEAM, now.alias("now"), task).groupBy(*_SEASON, "task")
-    ).applyInPandas(_votes, f"{ids}, votes long").groupBy(*_TEAM).agg(
+    # A few bytes make much work here. With a number of partitions given, Spark doesn't merge them by size.
+    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = [
+        rows.repartition(partitions, *_SEASON, "task").groupBy(*_SEASON, "task")
+        for rows in (pairs.select("*", task), teams.select(*_TEAM, now.alias("now"), task))
+    ]
+    titles = dealt[0].cogroup(dealt[1]).applyInPandas(_votes, f"{ids}, votes long").groupBy(*_TEAM).agg(
         (F.sum("votes") / (DRAWS_OF_A_TASK * TASKS_OF_A_SEASON)).alias("title_chance")
     )
     return teams.join(titles, _TEAM).select(
