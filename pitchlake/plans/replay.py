@@ -13,7 +13,11 @@ team dimension's mark also counts standings. So each raw row takes part in
 a contiguous range of runs: from the run of its landing day to the last run
 whose cutoff is not after its load date. Late files may get no run at all.
 
-Within run k, staging keeps one winner per fixture_id among the slice rows.
+Within run k, staging keeps one winner per fixture_id among the slice rows: the
+first by load date, newest first, then by staging's tie rule. Cutoffs never go
+back, so a row that comes before another in this order also stays in the slices
+at least as long. From its first run on, a row therefore wins until one that
+comes before it lands, and rows need not be repeated for each of their runs.
 A fixture_key's final row is its winner in the last run that produced that
 key. Its league key always exists, because the league dimension merges the
 same slice. A team key exists once the team has entered the team
@@ -25,17 +29,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.keys import surrogate_key
 from pitchlake.functions.time import utc_date
-from pitchlake.operators.dedup import latest_per_key, remaining_columns
+from pitchlake.operators.dedup import remaining_columns
 from pitchlake.operators.merge import EMPTY_MARK
 from pitchlake.plans.marts import FCT_MATCHES_COLUMNS, UNKNOWN_TEAM_KEY
 from pitchlake.plans.staging import (
     STG_FIXTURES_COLUMNS, STG_STANDINGS_COLUMNS, fixture_rows, standing_rows,
 )
+from pitchlake.workspace import Scratch
 
 LOOKBACK_DAYS = 3
 _EVERYTHING = dt.date(1, 1, 1)
@@ -78,52 +83,62 @@ def run_calendar(
     return spark.createDataFrame(rows, "k int, day date, cut_f date, cut_t date")
 
 
-def _runs_of_rows(rows: DataFrame, calendar: DataFrame, cut_col: str) -> DataFrame:
-    """Expand rows (with ``landed_day`` and ``ingestion_date``) to the runs whose slice holds them."""
-    start = F.broadcast(calendar.select(F.col("day").alias("landed_day"), F.col("k").alias("k_start")))
-    ends = F.broadcast(calendar.select("k", cut_col))
-    by_date = rows.select("ingestion_date").distinct().join(
-        ends, F.col(cut_col) <= F.col("ingestion_date")
-    ).groupBy("ingestion_date").agg(F.max("k").alias("k_end"))
-    return (
-        rows.join(start, "landed_day")
-        .join(by_date, "ingestion_date")
-        .where(F.col("k_start") <= F.col("k_end"))
-        .withColumn("k", F.explode(F.sequence("k_start", "k_end")))
-        .drop("k_start", "k_end")
+def _with_runs(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the run that first sees a row (``k_start``) and the last ones whose fixture and team slices hold it.
+
+    ``rows`` carry ``landed_day`` and ``ingestion_date``; those that no run ever reads drop out.
+    """
+    start = calendar.select(F.col("day").alias("landed_day"), F.col("k").alias("k_start"))
+    last = rows.select("ingestion_date").distinct().join(
+        F.broadcast(calendar), F.col("cut_f") <= F.col("ingestion_date")
+    ).groupBy("ingestion_date").agg(
+        F.max("k").alias("k_end"), F.max(F.when(F.col("cut_t") <= F.col("ingestion_date"), F.col("k"))).alias("k_end_teams")
     )
+    return rows.join(F.broadcast(start), "landed_day").join(F.broadcast(last), "ingestion_date").where("k_start <= k_end")
+
+
+def latest_winners(rows: DataFrame, keys: list[str], ties: list[str]) -> DataFrame:
+    """The rows that staging chooses in some run, with ``k``, the last such run; the first one is ``k_start``."""
+    order = [F.col("ingestion_date").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
+    ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.min("k_start").over(ahead)
+    return rows.withColumn("_beaten", beaten).withColumn(
+        "k", F.least("k_end", F.col("_beaten") - 1)
+    ).where("k_start <= k").drop("_beaten", "k_end")
 
 
 def _with_landed_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn("landed_day", utc_date(F.col("landed_at")))
 
 
-def _team_entry_runs(f_rows: DataFrame, standings: DataFrame, calendar: DataFrame) -> DataFrame:
+def _team_entry_runs(fixture_winners: DataFrame, standings: DataFrame, calendar: DataFrame) -> DataFrame:
     """First run at which each team id enters the team dimension."""
-    f_ties = remaining_columns(STG_FIXTURES_COLUMNS, ["fixture_key", "fixture_id", "ingestion_date"])
-    f_runs = _runs_of_rows(f_rows, calendar, "cut_t")
-    f_win = latest_per_key(f_runs, ["k", "fixture_id"], "ingestion_date", f_ties)
-    f_teams = f_win.select("k", F.col("home_team_id").alias("team_id")).unionByName(
-        f_win.select("k", F.col("away_team_id").alias("team_id"))
-    )
+    entering = fixture_winners.where("k_start <= k_end_teams")
+    f_teams = entering.select("k_start", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
     s_ties = remaining_columns(STG_STANDINGS_COLUMNS, ["standing_key", "ingestion_date"])
-    s_rows = standing_rows(_with_landed_day(standings), carry=("landed_day",))
-    s_runs = _runs_of_rows(s_rows, calendar, "cut_t")
-    s_win = latest_per_key(s_runs, ["k", "league_id", "team_id"], "ingestion_date", s_ties)
-    teams = f_teams.unionByName(s_win.select("k", "team_id")).where(F.col("team_id").isNotNull())
-    return teams.groupBy("team_id").agg(F.min("k").alias("first_run"))
+    s_rows = _with_runs(standing_rows(_with_landed_day(standings), carry=("landed_day",)), calendar)
+    s_rows = s_rows.withColumn("k_end", F.col("k_end_teams")).where("k_start <= k_end")
+    s_teams = latest_winners(s_rows, ["league_id", "team_id"], s_ties).select("k_start", "team_id")
+    teams = f_teams.unionByName(s_teams).where(F.col("team_id").isNotNull())
+    return teams.groupBy("team_id").agg(F.min("k_start").alias("first_run"))
 
 
 def replayed_matches(fixtures: DataFrame, players: DataFrame, standings: DataFrame) -> DataFrame:
     """fct_matches after the replay; the inputs are feed tables with ``landed_at``."""
     spark = fixtures.sparkSession
+    scratch = Scratch(spark, "replay")
     calendar = run_calendar(spark, fixtures, players, standings)
     ties = remaining_columns(STG_FIXTURES_COLUMNS, ["fixture_key", "fixture_id", "ingestion_date"])
-    rows = fixture_rows(_with_landed_day(fixtures), carry=("landed_day",))
-    per_run = _runs_of_rows(rows, calendar, "cut_f")
-    winners = latest_per_key(per_run, ["k", "fixture_id"], "ingestion_date", ties)
-    final = latest_per_key(winners, ["fixture_key"], "k")
-    team_runs = _team_entry_runs(rows, standings, calendar)
+    rows = _with_runs(fixture_rows(_with_landed_day(fixtures), carry=("landed_day",)), calendar)
+    same_key = Window.partitionBy("fixture_id", "league_id", "season").orderBy(F.col("k").desc())
+    winners = scratch.keep(latest_winners(rows, ["fixture_id"], ties).select(
+        "fixture_id", "league_id", "season", "home_team_id", "away_team_id", "home_score", "away_score",
+        "match_status", "match_date", "ingestion_date", "k_start", "k_end_teams", "k",
+        (F.row_number().over(same_key) == 1).alias("final"),
+    ), "winners")
+    final = winners.where("final").withColumn("fixture_key", surrogate_key("fixture_id", "league_id", "season"))
+    # Written first, so that its size is known and a small table is not joined by shuffling the matches.
+    team_runs = scratch.keep(_team_entry_runs(winners, standings, calendar), "teams")
     home = team_runs.select(F.col("team_id").alias("home_team_id"), F.col("first_run").alias("home_first"))
     away = team_runs.select(F.col("team_id").alias("away_team_id"), F.col("first_run").alias("away_first"))
     keyed = final.join(home, "home_team_id", "left").join(away, "away_team_id", "left")

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.plans import refresh
+from pitchlake.plans import refresh, replay
 from pitchlake.plans.checks import CHECKS
 from pitchlake.plans.replay import replayed_matches
 from pitchlake.sources.schemas import PARTITION_COLUMNS, record_columns
@@ -143,3 +144,25 @@ def test_incremental_job_equals_two_refresh_runs(spark, scratch):
     job = incremental_refresh_matches(spark, tables, cut=cut)
     cols = job.columns
     assert sorted(map(tuple, stepwise.select(*cols).collect())) == sorted(map(tuple, job.collect()))
+
+
+def test_a_row_is_not_repeated_for_each_run_that_reads_it(spark):
+    day = D(2024, 1, 1)
+    # Made up: the only newer load date comes with the last landing, so that every run reads all matches.
+    fixtures = spark.createDataFrame([
+        fixture(1, 39, 1, 2, None, "NS", day, day),
+        *[fixture(i, 39, 1, 2, (1, 0), "FT", day, day + dt.timedelta(days=i)) for i in range(1, 41)],
+    ], FIXTURE_DDL)
+    players, standings = spark.createDataFrame([], PLAYER_DDL), spark.createDataFrame([], STANDING_DDL)
+    seen = []
+    real = replay.latest_winners
+
+    def counted(rows, keys, ties):
+        seen.append(rows.count())
+        return real(rows, keys, ties)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "latest_winners", counted)
+        matches = {r.fixture_id: r for r in replayed_matches(fixtures, players, standings).collect()}
+    assert seen == [41, 0]
+    assert len(matches) == 40 and matches[1].match_status == "FT"
