@@ -173,20 +173,20 @@ def upsert_matches_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each batch is one load date's rows staged alone; the newer-wins merge is
     order-independent, so merging all batches at once gives the result of
-    any order: per fixture_key, the row of its latest load date.
+    any order: per fixture_key, the row of its latest load date. All rows of a
+    match are brought together once, for both choices, and only the merged rows
+    look up their dimension keys.
     """
     raw = read_feed(spark, tables_dir, "fixtures")
-    rows = fixture_rows(raw)
+    rows = fixture_rows(raw).repartition("fixture_id")
     ties = remaining_columns(STG_FIXTURES_COLUMNS, ["fixture_key", "fixture_id", "ingestion_date"])
-    batches = latest_per_key(rows, ["fixture_id", "ingestion_date"], "ingestion_date", ties).select(
-        *STG_FIXTURES_COLUMNS
-    )
-    stg_all = staging.stage_fixtures(raw)
+    batches = latest_per_key(rows, ["fixture_id", "ingestion_date"], "ingestion_date", ties)
+    merged = merge_batches(batches, ["fixture_id", "league_id", "season"], "ingestion_date")
+    stg_all = stored(staging.stage_fixtures(raw), "stg_fixtures")
     stg_s = staging.stage_standings(read_feed(spark, tables_dir, "standings"))
-    dims_l = marts.dim_leagues(stg_all)
-    dims_t = marts.dim_teams(stg_all, stg_s)
-    facts = marts.fct_matches(batches, dims_l, dims_t)
-    return merge_batches(facts, "fixture_key", "last_loaded_at")
+    dims_l = stored(marts.dim_leagues(stg_all), "dim_leagues")
+    dims_t = stored(marts.dim_teams(stg_all, stg_s), "dim_teams")
+    return marts.fct_matches(staging.keyed_fixture_rows(merged), dims_l, dims_t)
 
 
 def players_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,14 +70,14 @@ def upsert(
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_from_source")
 
 
-def merge_batches(batches: DataFrame, key: str, newer_by: str) -> DataFrame:
+def merge_batches(batches: DataFrame, key: str | list[str], newer_by: str) -> DataFrame:
     """Newer-wins merge of many batches (stacked) into an empty table.
 
     The pairwise newer-wins merge is commutative and associative when batches
     carry distinct ``newer_by`` values, so merging them all at once (one
     shuffle, a top-1 per key) equals merging them one by one in any order.
     """
-    return latest_per_key(batches, [key], newer_by)
+    return latest_per_key(batches, [key] if isinstance(key, str) else key, newer_by)
 
 
 def table_changes(kept: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -7,10 +7,14 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchlake.jobs.refresh import upsert_matches_by_load
 from pitchlake.operators.merge import (
     EMPTY_MARK, lookback, mark_value, merge_batches, upsert,
 )
 from pitchlake.operators.scd import scd2_merge, scd2_replay
+from pitchlake.plans import marts
+from pitchlake.plans.staging import stage_fixtures
+from tests.test_replay import feeds
 
 D = dt.date
 
@@ -118,3 +122,18 @@ def test_last_run_of_a_day_counts(spark):
     got = sorted((r.player_id, r.nationality, r.valid_from, r.valid_to) for r in right.where("valid_to is null").collect())
     assert got == [(1, "A", D(2024, 1, 1), None), (2, "Y", D(2024, 1, 2), None)]
     assert right.count() == 3 and right.select("scd_id").distinct().count() == 3
+
+
+def test_only_merged_rows_look_up_their_keys(spark, scratch, monkeypatch):
+    tables, looked_up, real = f"{scratch}/tables", [], marts.fct_matches
+    for name, df in zip(("fixture_feed", "player_feed", "standing_feed"), feeds(spark)):
+        df.write.parquet(f"{tables}/{name}.parquet")
+    monkeypatch.setattr(marts, "fct_matches", lambda rows, *dims: looked_up.append(rows.count()) or real(rows, *dims))
+    merged = {(r.fixture_id, r.last_loaded_at.day): r.away_score for r in upsert_matches_by_load(spark, tables).collect()}
+    assert looked_up == [8] and merged == {(1, 4): 2, (2, 2): 1, (3, 3): 0, (4, 5): 1, (5, 6): 0, (5, 9): 0, (6, 7): None, (7, 12): 2}
+
+
+def test_staging_computes_keys_for_chosen_rows_only(spark):
+    plan = stage_fixtures(feeds(spark)[0])._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Window")
+    assert "md5(" in above and "md5(" not in below
