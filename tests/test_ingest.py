@@ -16,7 +16,7 @@ from pitchlake.plans.staging import stage_fixtures
 from pitchlake.sources import api
 from pitchlake.sources.lake import read_raw, read_raw_variant
 from pitchlake.streaming import files
-from pitchlake.streaming.responses import RESPONSE_SCHEMA, stream_response_landing
+from pitchlake.streaming.responses import RESPONSE_SCHEMA, land_batch, stream_response_landing
 
 
 def fixture_element(fid, home, away):
@@ -152,6 +152,18 @@ def test_stream_and_daily_job_land_in_one_lake(spark, scratch, monkeypatch):
     assert sorted((r.fixture_id, r.last_loaded_at.day, r.total_goals) for r in merged) == [(1, 4, 1), (2, 4, 1), (11, 3, 1), (12, 3, 1)]
 
 
+def test_streamed_answers_are_kept_in_one_folder_per_batch(spark, scratch):
+    """However many partitions a batch adds to; a partition that two batches share holds the records of both."""
+    lake = f"{scratch}/lake"
+    for batch, days in enumerate([(1, 2, 3), (3, 4)]):
+        answers = [answer("fixtures", 1, day, [fixture_element(10 * batch + day, 1, 2)]) for day in days]
+        for _ in range(2):  # a replayed batch changes nothing
+            land_batch(spark.createDataFrame(answers, RESPONSE_SCHEMA), lake, f"{scratch}/rejected", batch)
+    assert {x for x in os.listdir(f"{lake}/streamed/fixtures") if "=" in x} == {"batch_id=0", "batch_id=1"}
+    landed = read_raw(spark, lake, "fixtures", layout="lines").select("ingestion_date", "fixture.id").collect()
+    assert sorted((r.ingestion_date.day, r.id) for r in landed) == [(1, 1), (2, 2), (3, 3), (3, 13), (4, 14)]
+
+
 def test_rejection_reasons(spark):
     # Made-up answers covering each rejection reason and the accepted shapes.
     rows = [
