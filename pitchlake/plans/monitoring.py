@@ -7,7 +7,7 @@ All of them are single aggregations with map-side combining.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +47,24 @@ def late_partitions_report(feeds: Mapping[str, DataFrame], lookback_days: int =
     ).where(F.col("days_late") > lookback_days)
 
 
+def record_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of all values of a record, nested ones and nulls included."""
+    moment = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    text = F.to_json(F.struct(*columns), {
+        "ignoreNullFields": "false", "timestampFormat": f"{moment}XXX", "timestampNTZFormat": moment,
+    })
+    return F.unhex(F.sha2(text, 256))
+
+
 def duplicate_feed_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Files holding exactly repeated records (all columns, nested ones included)."""
+    """Files holding exactly repeated records (all columns, nested ones included).
+
+    Records are compared by digest, which is much shorter than they are.
+    """
     out = None
     for entity in ENTITIES:
         df = feeds[entity]
-        counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        counted = df.groupBy("file_path", record_digest(df.columns).alias("record")).agg(F.count("*").alias("_n"))
         part = counted.groupBy("file_path").agg(
             F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows")
         ).select(
