@@ -71,9 +71,15 @@ def pack(records: DataFrame, root: str, entity: str) -> int:
     days = records.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows")).select(
         *PARTITION_COLUMNS, F.floor(F.coalesce(F.sum("rows").over(earlier), F.lit(0)) / ROWS_PER_FILE).alias("part")
     )
+    # The first load date of each file: a few dates per group, so that records move only once, to their file's task.
+    files = days.groupBy(*GROUP, "part").agg(F.min("ingestion_date").alias("start")).groupBy(*GROUP).agg(
+        F.collect_list("start").alias("starts")
+    ).collect()
+    starts = F.broadcast(spark.createDataFrame(files, "season long, league_id long, starts array<date>"))
+    part = F.size(F.filter("starts", lambda start: start <= F.col("ingestion_date")))
     folder = f"{path}/data/{uuid.uuid4().hex}"
     (
-        records.join(days, list(PARTITION_COLUMNS)).repartition(*GROUP, "part").select(
+        records.join(starts, list(GROUP)).repartition(sum(len(f.starts) for f in files), *GROUP, part).select(
             *records.columns, F.col("season").alias("in_season"), F.col("league_id").alias("in_league")
         )
         .sortWithinPartitions("in_season", "in_league", "ingestion_date", "file_path")

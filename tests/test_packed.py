@@ -62,3 +62,24 @@ def test_packing_stopped_before_its_log_entry_is_not_seen(spark, scratch, monkey
     assert packed.read_packed_raw(spark, root, "fixtures").count() == 1
     assert packed.pack_lake(spark, lake, root, "fixtures") == 1
     assert content(packed.read_packed_raw(spark, root, "fixtures")) == content(read_raw(spark, lake, "fixtures", "lines"))
+
+
+def test_records_move_once_however_many_there_are(spark, scratch, monkeypatch):
+    lake, root, plans = f"{scratch}/lake", f"{scratch}/packed", []
+    for day in (1, 2, 3):
+        land(spark, lake, "fixtures", D(2024, 1, day), [match(day, 1, 0)])
+    frame = type(spark.range(1))
+    real = frame.sortWithinPartitions
+
+    def sort(df, *columns):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *columns)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", sort)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a lake whose size Spark does not take for small
+    try:
+        assert packed.pack_lake(spark, lake, root, "fixtures") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
