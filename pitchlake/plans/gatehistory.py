@@ -26,20 +26,20 @@ _TEAMLESS = "teamless"
 _COUNTS = [*checks.MATCH_RULES, _TEAMLESS]
 
 
-def _changes_by_day(per_day: DataFrame, keys: Sequence[str], ties: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
-    """By how much each landing day changed the number of latest rows that break each rule.
+def _with_changes(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    """The latest row of each key and landing day, and by how much that day changed the number of rows breaking each rule.
 
-    ``per_day`` has at most one row per key and ``landed_on``, null for the row kept from earlier runs.
+    ``landed_on`` is null for the row kept from earlier runs. ``place`` is 1 for the row that staging chooses. All rows
+    of a key are brought together once.
     """
+    per_day = latest_per_key(rows.repartition(*keys), [*keys, "landed_on"], "ingestion_date", ties)
     best_first = [F.col("ingestion_date").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
     counts = [F.coalesce(F.expr(rule), F.lit(False)).cast("int").alias(name) for name, rule in rules.items()]
-    ranked = per_day.select(
-        *keys, "landed_on", F.struct(F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first)), *counts).alias("row")
-    )
+    ranked = per_day.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first)))
     days = Window.partitionBy(*keys).orderBy(F.col("landed_on").asc_nulls_first())
-    chosen = ranked.withColumn("now", F.min("row").over(days)).withColumn("before", F.lag("now").over(days))
-    return chosen.where("landed_on is not null").groupBy("landed_on").agg(*[
-        F.sum(F.col(f"now.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0))).alias(name) for name in rules
+    chosen = ranked.withColumn("now", F.min(F.struct("place", *counts)).over(days)).withColumn("before", F.lag("now").over(days))
+    return chosen.select(*ranked.columns, *[
+        (F.col(f"now.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0))).alias(name) for name in rules
     ])
 
 
@@ -55,37 +55,37 @@ def add_landings(store: BucketedTables, fixtures: DataFrame, standings: DataFram
     midnight = dt.datetime(until.year, until.month, until.day, tzinfo=dt.timezone.utc)
     staged = {
         "stg_fixtures": (
-            fixtures, staging.fixture_rows, staging.latest_fixtures, ["fixture_id"], staging.STG_FIXTURES_COLUMNS,
+            fixtures, staging.fixture_rows, staging.keyed_fixture_rows, ["fixture_id"], staging.STG_FIXTURES_COLUMNS,
             {
                 **checks.MATCH_RULES, "not_null_total_goals": "home_score + away_score is null",
                 _TEAMLESS: "home_team_id is null or away_team_id is null",
             },
         ),
         "stg_standings": (
-            standings, staging.standing_rows, staging.latest_standings, ["league_id", "team_id"],
+            standings, staging.standing_rows, staging.keyed_standing_rows, ["league_id", "team_id"],
             staging.STG_STANDINGS_COLUMNS, {_TEAMLESS: "team_id is null"},
         ),
     }
     days = None
-    for name, (feed, flatten, choose, keys, columns, rules) in staged.items():
+    for name, (feed, flatten, with_key, keys, columns, rules) in staged.items():
         new = feed.where(F.col("landed_at") < F.lit(midnight + dt.timedelta(days=1)))
         if store.as_of:
             new = new.where(F.col("landed_at") >= F.lit(midnight - (until - store.as_of) + dt.timedelta(days=1)))
         new = new.withColumn("landed_on", utc_date(F.col("landed_at")))
         ties = remaining_columns(columns, [columns[0], *keys, "ingestion_date"])
-        rows = latest_per_key(flatten(new, ("landed_on",)), [*keys, "landed_on"], "ingestion_date", ties)
+        rows = flatten(new, ("landed_on",))
         if name in store:
             rows = rows.unionByName(store.read(name).withColumn("landed_on", F.lit(None).cast("date")))
-        rows = scratch.keep(rows, name)
-        changed = _changes_by_day(rows, keys, ties, rules)
+        rows = scratch.keep(_with_changes(rows.drop(columns[0]), keys, ties, rules), name)
+        changed = rows.where("landed_on is not null").groupBy("landed_on").agg(*[F.sum(rule).alias(rule) for rule in rules])
         # A day counts also if none of its files held a record.
         found = changed.unionByName(new.select("landed_on").distinct(), allowMissingColumns=True)
         days = found if days is None else days.unionByName(found, allowMissingColumns=True)
-        store.replace(name, choose(rows))
+        store.replace(name, with_key(rows.where("place = 1")))
     changes = days.groupBy("landed_on").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _COUNTS])
     if "check_changes" in store:
         changes = store.read("check_changes").unionByName(changes)
-    store.replace("check_changes", scratch.keep(changes, "changes"))
+    store.replace("check_changes", changes)
     store.publish(until)
 
 

@@ -58,3 +58,19 @@ def test_empty_feeds(spark, small_dir, scratch):
     feeds = [read_feed_table(spark, small_dir, t).limit(0) for t in ("fixture_feed", "standing_feed")]
     gatehistory.add_landings(BucketedTables(spark, scratch), *feeds, dt.date(2024, 1, 1))
     assert gatehistory.quality_gate_history(BucketedTables(spark, scratch)).count() == 0
+
+
+def test_rows_are_evaluated_once(spark, scratch):
+    for run in range(2):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        store = BucketedTables(spark, scratch)
+        changes = store.replace("numbers", spark.range(50).selectExpr("id", f"id % {run + 2} as rest").mapInPandas(count, "id long, rest long"))
+        store.publish(None)
+        assert seen.value == 50 and sum(changes) == (50 if run == 0 else 32)
+    assert store.read("numbers").where("rest = id % 3").count() == 50
