@@ -147,37 +147,44 @@ def refresh(
         cut = {t: lookback_cutoff(m, LOOKBACK_DAYS) for t, m in marks.items()}
         since = min(cut.values())
         # Several tables take their own part of a slice: read and parse it once.
-        raw_f, raw_p, raw_s = (
-            _write(read_feed(entity, since), run_dir, f"staging/new_{entity}")
+        raw = {
+            entity: _write(read_feed(entity, since), run_dir, f"staging/new_{entity}")
             for entity in ("fixtures", "players", "standings")
-        )
-
-        def sliced(raw: DataFrame, table: str) -> DataFrame:
-            return raw.where(F.col("ingestion_date") >= F.lit(cut[table]))
+        }
+        stage = {"fixtures": staging.stage_fixtures, "players": staging.stage_players, "standings": staging.stage_standings}
+        staged: dict[tuple[str, dt.date], DataFrame] = {}
+
+        def sliced(entity: str, table: str) -> DataFrame:
+            """The staged records from the table's cutoff on; tables with the same cutoff share them."""
+            part = entity, cut[table]
+            if part not in staged:
+                rows = stage[entity](raw[entity].where(F.col("ingestion_date") >= F.lit(cut[table])))
+                staged[part] = _write(rows, run_dir, f"staging/{entity}_since_{cut[table]}")
+            return staged[part]
 
         def merged(table: str, new: DataFrame) -> DataFrame:
             key = new.columns[0]
             return _write(upsert(prev(table), new, key), run_dir, table)
 
-        f_l = staging.stage_fixtures(sliced(raw_f, "dim_leagues"))
+        f_l = sliced("fixtures", "dim_leagues")
         out["dim_leagues"] = merged("dim_leagues", marts.dim_leagues(f_l))
-        f_t = staging.stage_fixtures(sliced(raw_f, "dim_teams"))
-        s_t = staging.stage_standings(sliced(raw_s, "dim_teams"))
+        f_t = sliced("fixtures", "dim_teams")
+        s_t = sliced("standings", "dim_teams")
         out["dim_teams"] = merged("dim_teams", marts.dim_teams(f_t, s_t))
-        p_p = staging.stage_players(sliced(raw_p, "dim_players"))
+        p_p = sliced("players", "dim_players")
         out["dim_players"] = merged("dim_players", marts.dim_players(p_p))
-        f_v = staging.stage_fixtures(sliced(raw_f, "dim_venues"))
+        f_v = sliced("fixtures", "dim_venues")
         out["dim_venues"] = merged("dim_venues", marts.dim_venues(f_v))
-        f_m = staging.stage_fixtures(sliced(raw_f, "fct_matches"))
+        f_m = sliced("fixtures", "fct_matches")
         out["fct_matches"] = merged(
             "fct_matches", marts.fct_matches(f_m, out["dim_leagues"], out["dim_teams"])
         )
-        s_s = staging.stage_standings(sliced(raw_s, "fct_season_standing"))
+        s_s = sliced("standings", "fct_season_standing")
         out["fct_season_standing"] = merged(
             "fct_season_standing",
             marts.fct_season_standing(s_s, out["dim_leagues"], out["dim_teams"]),
         )
-        p_s = staging.stage_players(sliced(raw_p, "fct_player_season_stats"))
+        p_s = sliced("players", "fct_player_season_stats")
         out["fct_player_season_stats"] = merged(
             "fct_player_season_stats",
             marts.fct_player_season_stats(p_s, out["dim_players"], out["dim_teams"]),

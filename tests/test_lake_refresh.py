@@ -12,6 +12,7 @@ from pitchlake.jobs.warehouse import star_from_staging
 from pitchlake.plans import checks, ingest
 from pitchlake.plans.refresh import read_table
 from pitchlake.sources.lake import read_raw, write_raw
+from pitchlake.workspace import list_subdirs
 
 D = dt.date
 ONLY_WARN = {name: "warn" for _, name in checks.CHECKS}
@@ -76,6 +77,24 @@ def test_load_date_filter_prunes_folders(spark, scratch):
     assert [r.fixture.id for r in recent.collect()] == [11]
 
 
+def test_compressed_files_read_like_plain_ones(spark, scratch):
+    rows = spark.createDataFrame([(json.dumps(match(k, k, 0)), D(2024, 1, k)) for k in (1, 2)], "value string, ingestion_date date")
+    for name, compressed in (("plain", False), ("small", True)):
+        write_raw(rows, f"{scratch}/{name}", "fixtures", compressed=compressed)
+    plain, small = (read_raw(spark, f"{scratch}/{name}", "fixtures", layout="lines") for name in ("plain", "small"))
+    assert all(path.endswith(".gz") for path in small.inputFiles()) and small.count() == 2
+    assert sorted(small.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_tables_with_the_same_cutoff_share_staged_records(spark, scratch):
+    lake, warehouse = f"{scratch}/lake", f"{scratch}/warehouse"
+    land(spark, lake, "fixtures", D(2024, 1, 1), [match(10, 1, 0)])
+    jobs.refresh_from_lake(spark, lake, warehouse, D(2024, 1, 1), full_refresh=True, severities=ONLY_WARN)
+    second = jobs.refresh_from_lake(spark, lake, warehouse, D(2024, 1, 2), severities=ONLY_WARN)
+    staged = [name for name in list_subdirs(spark, f"{second.run_dir}/staging") if name.startswith("fixtures_since")]
+    assert staged == ["fixtures_since_2023-12-29"]
+
+
 def test_warehouse_from_answers_equals_staging_their_complete_fetches(spark, small_dir):
     got = {r.table_name: (r.row_count, r.check_failures) for r in jobs.answers_to_warehouse(spark, small_dir).collect()}
     answers = spark.read.parquet(f"{small_dir}/api_responses.parquet").withColumn(
