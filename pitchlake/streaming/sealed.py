@@ -21,6 +21,7 @@ from pitchlake.plans.staging import fixture_rows
 from pitchlake.sources.schemas import record_schema
 from pitchlake.streaming.files import fixture_order, matches_from_staged, start_stream
 from pitchlake.streaming.versioned import keep_first, read_version, write_version
+from pitchlake.workspace import Scratch
 
 SEALED_AFTER_DAYS = 3
 
@@ -56,15 +57,16 @@ def stream_until_sealed(records: DataFrame, tables_root: str, checkpoint: str, a
     spark = records.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        marked, steps = with_mark(batch, read_version(spark, f"{tables_root}/steps", before=batch_id))
-        rows = fixture_rows(marked, carry=("landed_at", "mark"))
+        # Kept as a table, not in memory: later steps read the columns they need, in parts of limited size.
+        scratch = Scratch(spark, "stream-batch")
+        staged = scratch.keep(fixture_rows(batch, carry=("landed_at",)))
+        rows, steps = with_mark(staged, read_version(spark, f"{tables_root}/steps", before=batch_id))
         late = F.coalesce(F.col("ingestion_date") < F.date_sub("mark", SEALED_AFTER_DAYS), F.lit(False))
         _add_batch(rows.where(late), f"{tables_root}/late_rows", batch_id)
         on_time = rows.where(~late).drop("landed_at", "mark")
         _add_batch(keep_first(on_time, ["fixture_key"], fixture_order()), f"{tables_root}/fixture_rows", batch_id)
         write_version(steps.coalesce(1), f"{tables_root}/steps", batch_id)
-        batch.unpersist()
+        scratch.drop(staged)
 
     return start_stream(records, handle, checkpoint, available_now)
 

@@ -41,3 +41,16 @@ def test_late_records_are_set_aside(spark, scratch, batches):
         first += size
     got = {(r.fixture_id, r.total_goals, r.last_loaded_at, r.late_rows) for r in sealed_matches(spark, f"{scratch}/tables").collect()}
     assert got == {(1, 3, D(2024, 1, 10), 0), (2, 2, D(2024, 1, 6), 2), (3, None, None, 1)}
+
+
+def test_a_batch_is_not_held_in_memory(spark, scratch, monkeypatch):
+    part = spark.createDataFrame(RECORDS, SCHEMA)
+    part.write.parquet(f"{scratch}/inbox")
+
+    def persist(*_):
+        raise AssertionError("whole records of a batch must not be cached")
+
+    monkeypatch.setattr(type(part), "persist", persist)
+    stream = spark.readStream.schema(part.schema).parquet(f"{scratch}/inbox")
+    stream_until_sealed(stream, f"{scratch}/tables", f"{scratch}/checkpoint").awaitTermination()
+    assert sealed_matches(spark, f"{scratch}/tables").count() == 3
