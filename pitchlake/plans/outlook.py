@@ -10,6 +10,7 @@ tasks and stay in them; only matches go in and votes come out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ DRAWS_OF_A_TASK, TASKS_OF_A_SEASON = 2048, 4  # with 8,192 draws a chance has a
 # Points, goal difference and goals in one number, which adds up and sorts like the three of them.
 _POINT = 1 << 42
 _GOAL_DIFFERENCE = 1 << 20
+HIGHEST_TABLED_RATE = 10  # tables of all scores are small up to here
+MANY_MATCHES = 100
 _SEASON = ["league_id", "season"]
 _TEAM = [*_SEASON, "team_id"]
 
@@ -96,6 +99,48 @@ def _expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+def _gains(home: np.ndarray, away: np.ndarray) -> np.ndarray:
+    """What scores add to the totals of the home side and of the away side."""
+    return np.stack([
+        (3 * (own > other) + (own == other)) * _POINT + (own - other) * _GOAL_DIFFERENCE + own
+        for own, other in ((home, away), (away, home))
+    ])
+
+
+@lru_cache
+def _scores(most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All scores with fewer than ``most`` goals a side, few goals first: home goals, away goals, gains; and factorials."""
+    home, away = np.divmod(np.arange(most * most), most)
+    order = np.argsort(home + away, kind="stable")
+    return home[order], away[order], _gains(home[order], away[order]), np.maximum(np.arange(most), 1.0).cumprod()
+
+
+def drawn_gains(rng: np.random.Generator, home_rate: float, away_rate: float, matches: int, draws: int) -> np.ndarray:
+    """What the matches of a pair at one ground add to the totals of both sides, in each draw.
+
+    For one match, the number of draws that each score gets is drawn, and the scores
+    are then dealt to the draws in random order. For many matches, each draw gets the
+    number of matches that end with each score. Both have the same distribution as
+    goals drawn match by match, which takes several times as long.
+    """
+    highest = max(home_rate, away_rate)
+    if highest > HIGHEST_TABLED_RATE:
+        return sum(_gains(rng.poisson(home_rate, draws), rng.poisson(away_rate, draws)) for _ in range(matches))
+    most = int(highest + 8 * highest**0.5) + 8  # more goals have a chance below 1e-12
+    home, away, gains, factorials = _scores(most)
+    goals = np.arange(most)
+    chances = (home_rate**goals / factorials)[home] * (away_rate**goals / factorials)[away]
+    chances /= chances.sum()
+    if matches > MANY_MATCHES:
+        return gains @ rng.multinomial(matches, chances, size=draws).T
+    total = np.zeros((2, draws), dtype=np.int64)
+    for _ in range(matches):
+        dealt = np.repeat(np.arange(len(chances)), rng.multinomial(draws, chances))
+        rng.shuffle(dealt)
+        total += gains.take(dealt, axis=1)
+    return total
+
+
 def _votes(key: tuple[int, int, int], pairs: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
     """How many of a task's draws each team of a season finishes first in.
 
@@ -106,11 +151,9 @@ def _votes(key: tuple[int, int, int], pairs: pd.DataFrame, teams: pd.DataFrame)
     totals = np.repeat(teams.now.to_numpy()[:, None], DRAWS_OF_A_TASK, axis=1)
     rng = np.random.default_rng([int(part) % (1 << 63) for part in key])
     for pair in pairs.sort_values(["home_team_id", "away_team_id"]).itertuples():
-        for _ in range(pair.matches):
-            home, away = rng.poisson(pair.home_rate, DRAWS_OF_A_TASK), rng.poisson(pair.away_rate, DRAWS_OF_A_TASK)
-            for team, own, other in ((pair.home_team_id, home, away), (pair.away_team_id, away, home)):
-                points = 3 * (own > other) + (own == other)
-                totals[place[team]] += points * _POINT + (own - other) * _GOAL_DIFFERENCE + own
+        gains = drawn_gains(rng, pair.home_rate, pair.away_rate, pair.matches, DRAWS_OF_A_TASK)
+        totals[place[pair.home_team_id]] += gains[0]
+        totals[place[pair.away_team_id]] += gains[1]
     votes = np.bincount(totals.argmax(axis=0), minlength=len(teams))
     return pd.DataFrame({"league_id": key[0], "season": key[1], "team_id": teams.team_id.to_numpy(), "votes": votes})
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from pitchlake.jobs import strength
@@ -95,13 +98,35 @@ def test_odd_matches_and_seasons(spark):
 
 
 def test_goalless_sides_and_high_rates():
-    import numpy as np
-
     home, away = outlook.expected_match_points(np.array([0.0, 0.0, 30.0]), np.array([0.0, 2.0, 30.0]))
     assert home[:2] == pytest.approx([1, math.exp(-2)]) and away[1] == pytest.approx(3 - 2 * math.exp(-2))
     assert home[2] == pytest.approx(away[2]) and 1.4 < home[2] < 1.5
 
 
+@pytest.mark.parametrize("matches", [1, 3, outlook.MANY_MATCHES + 1])
+@pytest.mark.parametrize("rates", [(1.5, 0.8), (0.0, 2.0), (outlook.HIGHEST_TABLED_RATE + 2.0, 11.0)])
+def test_draws_have_the_distribution_of_single_matches(rates, matches):
+    draws = 20_000
+    found = outlook.drawn_gains(np.random.default_rng(5), *rates, matches, draws)
+    rng = np.random.default_rng(6)
+    singly = sum(outlook._gains(rng.poisson(rates[0], draws), rng.poisson(rates[1], draws)) for _ in range(matches))
+    assert found.shape == (2, draws)
+    for side in (0, 1):
+        both = np.sort(np.concatenate([found[side], singly[side]]))
+        shares = [np.searchsorted(np.sort(x), both, side="right") / draws for x in (found[side], singly[side])]
+        assert np.abs(shares[0] - shares[1]).max() < 0.025
+    # What one side gains depends on the other's score in the same draw.
+    assert np.mean(found[0] > found[1]) == pytest.approx(np.mean(singly[0] > singly[1]), abs=0.025)
+
+
+def test_many_matches_of_one_pair_take_no_longer():
+    pairs = pd.DataFrame({"home_team_id": [1], "away_team_id": [2], "home_rate": [1.0], "away_rate": [1.0], "matches": [300_000]})
+    start = time.process_time()
+    votes = outlook._votes((39, 2024, 1), pairs, pd.DataFrame({"team_id": [1, 2], "now": [0, 0]})).votes
+    assert time.process_time() - start < 10  # drawn one by one, they take over a minute
+    assert votes.sum() == outlook.DRAWS_OF_A_TASK and votes[0] / votes.sum() == pytest.approx(0.5, abs=0.06)
+
+
 def test_whole_tables(spark, medium_dir):
     sums = defaultdict(float)
     for r in strength.season_outlook(spark, medium_dir).collect():
